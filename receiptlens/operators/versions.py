@@ -17,7 +17,7 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str], payload: Seque
     changes nothing and the result does not depend on the order lines are
     merged in. The output keeps ``key``, ``order`` and ``payload`` columns.
     """
-    keep = [c for c in (*order, *payload) if c != key]
+    keep = [c for c in dict.fromkeys((*order, *payload)) if c != key]
     return (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)

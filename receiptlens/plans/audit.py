@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from receiptlens.functions import utc_month_start, whole_days_between
+from receiptlens.plans.models import models_sql
 from receiptlens.operators.profiling import (
     count_many,
     count_where,
@@ -41,24 +42,33 @@ def exact_ratio(numerator: Column, denominator: Column, scale: int = AMOUNT_SCAL
 
 # ---- item checks -------------------------------------------------------------
 
-ITEM_COUNT_CHECKS: dict[str, Column | None] = {
-    "items_row_count": None,
-    "items_missing_brand_keys": F.col("barcode").isNull() & F.col("brand_code").isNull(),
-    "items_missing_user": F.col("user_id").isNull(),
-    "items_zero_price": F.col("item_price") == 0,
-    "items_missing_price": F.col("item_price").isNull(),
-    "items_missing_quantity": F.col("quantity_purchased").isNull(),
-}
 
-RECEIPT_COUNT_CHECKS: dict[str, Column | None] = {
-    "receipts_reason_without_bonus": F.col("bonus_points_earned_reason").isNotNull() & F.col("bonus_points_earned").isNull(),
-    "receipts_missing_scan_date": F.col("date_scanned").isNull(),
-    "receipts_missing_purchase_date": F.col("purchase_date").isNull(),
-}
+def item_count_checks() -> dict[str, Column | None]:
+    """Named predicates of the counting checks on items (None counts every row)."""
+    return {
+        "items_row_count": None,
+        "items_missing_brand_keys": F.col("barcode").isNull() & F.col("brand_code").isNull(),
+        "items_missing_user": F.col("user_id").isNull(),
+        "items_zero_price": F.col("item_price") == 0,
+        "items_missing_price": F.col("item_price").isNull(),
+        "items_missing_quantity": F.col("quantity_purchased").isNull(),
+    }
 
-BRAND_COUNT_CHECKS: dict[str, Column | None] = {
-    "brands_missing_code": F.col("brand_code").isNull(),
-}
+
+def receipt_count_checks() -> dict[str, Column | None]:
+    """Named predicates of the counting checks on receipts."""
+    return {
+        "receipts_reason_without_bonus": F.col("bonus_points_earned_reason").isNotNull() & F.col("bonus_points_earned").isNull(),
+        "receipts_missing_scan_date": F.col("date_scanned").isNull(),
+        "receipts_missing_purchase_date": F.col("purchase_date").isNull(),
+    }
+
+
+def brand_count_checks() -> dict[str, Column | None]:
+    """Named predicates of the counting checks on brands."""
+    return {
+        "brands_missing_code": F.col("brand_code").isNull(),
+    }
 
 
 def items_row_count(items: DataFrame) -> DataFrame:
@@ -66,7 +76,7 @@ def items_row_count(items: DataFrame) -> DataFrame:
 
 
 def items_missing_brand_keys(items: DataFrame) -> DataFrame:
-    return count_where(items, ITEM_COUNT_CHECKS["items_missing_brand_keys"])
+    return count_where(items, item_count_checks()["items_missing_brand_keys"])
 
 
 def items_distinct_barcodes(items: DataFrame) -> DataFrame:
@@ -79,7 +89,7 @@ def items_orphan_barcodes(items: DataFrame, brands: DataFrame) -> DataFrame:
 
 
 def items_missing_user(items: DataFrame) -> DataFrame:
-    return count_where(items, ITEM_COUNT_CHECKS["items_missing_user"])
+    return count_where(items, item_count_checks()["items_missing_user"])
 
 
 def items_distinct_users(items: DataFrame) -> DataFrame:
@@ -128,22 +138,22 @@ def items_value_ranges(items: DataFrame) -> DataFrame:
 
 
 def items_zero_price(items: DataFrame) -> DataFrame:
-    return count_where(items, ITEM_COUNT_CHECKS["items_zero_price"])
+    return count_where(items, item_count_checks()["items_zero_price"])
 
 
 def items_missing_price(items: DataFrame) -> DataFrame:
-    return count_where(items, ITEM_COUNT_CHECKS["items_missing_price"])
+    return count_where(items, item_count_checks()["items_missing_price"])
 
 
 def items_missing_quantity(items: DataFrame) -> DataFrame:
-    return count_where(items, ITEM_COUNT_CHECKS["items_missing_quantity"])
+    return count_where(items, item_count_checks()["items_missing_quantity"])
 
 
 # ---- receipt checks ------------------------------------------------------------
 
 
 def receipts_reason_without_bonus(receipts: DataFrame) -> DataFrame:
-    return count_where(receipts, RECEIPT_COUNT_CHECKS["receipts_reason_without_bonus"])
+    return count_where(receipts, receipt_count_checks()["receipts_reason_without_bonus"])
 
 
 def receipts_award_null_patterns(receipts: DataFrame) -> DataFrame:
@@ -162,11 +172,11 @@ def receipts_award_null_patterns(receipts: DataFrame) -> DataFrame:
 
 
 def receipts_missing_scan_date(receipts: DataFrame) -> DataFrame:
-    return count_where(receipts, RECEIPT_COUNT_CHECKS["receipts_missing_scan_date"])
+    return count_where(receipts, receipt_count_checks()["receipts_missing_scan_date"])
 
 
 def receipts_missing_purchase_date(receipts: DataFrame) -> DataFrame:
-    return count_where(receipts, RECEIPT_COUNT_CHECKS["receipts_missing_purchase_date"])
+    return count_where(receipts, receipt_count_checks()["receipts_missing_purchase_date"])
 
 
 def receipts_scan_lag(receipts: DataFrame) -> DataFrame:
@@ -215,7 +225,7 @@ def brands_key_cardinality(brands: DataFrame) -> DataFrame:
 
 
 def brands_missing_code(brands: DataFrame) -> DataFrame:
-    return count_where(brands, BRAND_COUNT_CHECKS["brands_missing_code"])
+    return count_where(brands, brand_count_checks()["brands_missing_code"])
 
 
 def brands_test_share(brands: DataFrame) -> DataFrame:
@@ -281,7 +291,7 @@ def scalar_checks(items: DataFrame, receipts: DataFrame, brands: DataFrame, user
     counts are the only extra work.
     """
     parts = [
-        _as_rows(count_many(items, ITEM_COUNT_CHECKS)),
+        _as_rows(count_many(items, item_count_checks())),
         _as_rows(
             items.agg(
                 F.count_distinct("barcode").alias("items_distinct_barcodes"),
@@ -290,10 +300,112 @@ def scalar_checks(items: DataFrame, receipts: DataFrame, brands: DataFrame, user
         ),
         _as_rows(items_orphan_barcodes(items, brands).withColumnRenamed("n", "items_orphan_barcodes")),
         _as_rows(items_orphan_users(items, users).withColumnRenamed("n", "items_orphan_users")),
-        _as_rows(count_many(receipts, RECEIPT_COUNT_CHECKS)),
-        _as_rows(count_many(brands, BRAND_COUNT_CHECKS)),
+        _as_rows(count_many(receipts, receipt_count_checks())),
+        _as_rows(count_many(brands, brand_count_checks())),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---- reference SQL (DuckDB), stating the same rules independently of Spark ----
+
+
+def _count_sql(table: str, where: str | None = None) -> str:
+    cond = f" WHERE {where}" if where else ""
+    return models_sql(f"SELECT CAST(count(*) AS BIGINT) AS n FROM {table}{cond}")
+
+
+def _share_sql(group: str, table: str, name: str, order: bool = False, share: bool = True) -> str:
+    pct = ", CAST(count(*) AS DOUBLE) / CAST(sum(count(*)) OVER () AS DOUBLE) AS pct" if share else ""
+    tail = f" ORDER BY {name} ASC NULLS LAST" if order else ""
+    return models_sql(f"SELECT {group} AS {name}, CAST(count(*) AS BIGINT) AS n{pct} FROM {table} GROUP BY 1{tail}")
+
+
+def _ratio_sql(num: str, den: str) -> str:
+    return f"CAST(CAST({num} * 10000 AS BIGINT) AS DOUBLE) / CAST(CAST({den} * 10000 AS BIGINT) AS DOUBLE)"
+
+
+ITEMS_ROW_COUNT_SQL = _count_sql("items_purchased")
+ITEMS_MISSING_BRAND_KEYS_SQL = _count_sql("items_purchased", "barcode IS NULL AND brand_code IS NULL")
+ITEMS_DISTINCT_BARCODES_SQL = models_sql("SELECT CAST(count(DISTINCT barcode) AS BIGINT) AS n FROM items_purchased")
+ITEMS_ORPHAN_BARCODES_SQL = models_sql(
+    "SELECT CAST(count(DISTINCT barcode) AS BIGINT) AS n FROM items_purchased WHERE barcode NOT IN (SELECT barcode FROM brands_clean)"
+)
+ITEMS_MISSING_USER_SQL = _count_sql("items_purchased", "user_id IS NULL")
+ITEMS_DISTINCT_USERS_SQL = models_sql("SELECT CAST(count(DISTINCT user_id) AS BIGINT) AS n FROM items_purchased")
+ITEMS_ORPHAN_USERS_SQL = models_sql(
+    "SELECT CAST(count(DISTINCT user_id) AS BIGINT) AS n FROM items_purchased WHERE user_id NOT IN (SELECT user_id FROM users_clean)"
+)
+ITEMS_BY_USER_ROLE_SQL = models_sql(
+    "SELECT u.role, CAST(count(*) AS BIGINT) AS n, CAST(count(*) AS DOUBLE) / CAST(sum(count(*)) OVER () AS DOUBLE) AS pct "
+    "FROM items_purchased i LEFT JOIN users_clean u ON i.user_id = u.user_id GROUP BY u.role"
+)
+RECONCILE_QUANTITY_SQL = models_sql(
+    "SELECT 'items_purchased' AS source, CAST(sum(quantity_purchased) AS DECIMAL(38,4)) AS n_purchased FROM items_purchased "
+    "UNION ALL SELECT 'receipts_clean', CAST(sum(purchased_item_count) AS DECIMAL(38,4)) FROM receipts_clean"
+)
+RECONCILE_SPEND_SQL = models_sql(
+    "SELECT 'items_purchased' AS source, CAST(sum(item_price) AS DECIMAL(38,4)) AS total_spend FROM items_purchased "
+    "UNION ALL SELECT 'receipts_clean', CAST(sum(total_spent) AS DECIMAL(38,4)) FROM receipts_clean"
+)
+ITEMS_VALUE_RANGES_SQL = models_sql(
+    "SELECT min(quantity_purchased) AS min_items_purchased, max(quantity_purchased) AS max_items_purchased, "
+    "min(item_price) AS min_item_price, max(item_price) AS max_item_price FROM items_purchased"
+)
+ITEMS_ZERO_PRICE_SQL = _count_sql("items_purchased", "item_price = 0")
+ITEMS_MISSING_PRICE_SQL = _count_sql("items_purchased", "item_price IS NULL")
+ITEMS_MISSING_QUANTITY_SQL = _count_sql("items_purchased", "quantity_purchased IS NULL")
+RECEIPTS_REASON_WITHOUT_BONUS_SQL = _count_sql("receipts_clean", "bonus_points_earned_reason IS NOT NULL AND bonus_points_earned IS NULL")
+RECEIPTS_AWARD_NULL_PATTERNS_SQL = models_sql(
+    "SELECT points_awarded_date IS NULL AS null_points_awarded_date, bonus_points_earned IS NULL AS null_points_earned_date, "
+    "CAST(count(*) AS BIGINT) AS n FROM receipts_clean GROUP BY 1, 2"
+)
+RECEIPTS_MISSING_SCAN_DATE_SQL = _count_sql("receipts_clean", "date_scanned IS NULL")
+RECEIPTS_MISSING_PURCHASE_DATE_SQL = _count_sql("receipts_clean", "purchase_date IS NULL")
+RECEIPTS_SCAN_LAG_SQL = models_sql(
+    "SELECT CAST(trunc((epoch_us(date_scanned) - epoch_us(purchase_date)) / 86400000000.0) AS BIGINT) AS lag_days, "
+    "CAST(count(*) AS BIGINT) AS n, CAST(count(*) AS DOUBLE) / CAST(sum(count(*)) OVER () AS DOUBLE) AS pct "
+    "FROM receipts_clean WHERE date_scanned <> purchase_date GROUP BY 1 ORDER BY 1"
+)
+RECEIPTS_DUPLICATE_IDS_SQL = models_sql(
+    "SELECT receipt_id, CAST(count(*) AS BIGINT) AS n FROM receipts_clean GROUP BY receipt_id HAVING count(*) > 1"
+)
+RECEIPTS_BONUS_RANGE_SQL = models_sql("SELECT min(bonus_points_earned) AS min_bonus, max(bonus_points_earned) AS max_bonus FROM receipts_clean")
+RECEIPTS_MONTHLY_SUMMARY_SQL = models_sql(
+    "SELECT purchase_month, n_receipts, total_purchased_items, total_spend, "
+    f"CASE WHEN total_purchased_items > 0 THEN {_ratio_sql('total_spend', 'total_purchased_items')} ELSE 0.0 END AS avg_spend_per_item, "
+    f"{_ratio_sql('total_purchased_items', 'n_receipts')} AS avg_items_per_receipt, "
+    f"{_ratio_sql('total_spend', 'n_receipts')} AS avg_spend_per_receipt "
+    "FROM (SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS purchase_month, CAST(count(*) AS BIGINT) AS n_receipts, "
+    "CAST(sum(purchased_item_count) AS DECIMAL(38,4)) AS total_purchased_items, CAST(sum(total_spent) AS DECIMAL(38,4)) AS total_spend "
+    "FROM receipts_clean GROUP BY 1) ORDER BY purchase_month ASC NULLS LAST"
+)
+BRANDS_KEY_CARDINALITY_SQL = models_sql(
+    "SELECT CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT _id) AS BIGINT) AS n_ids, "
+    "CAST(count(DISTINCT barcode) AS BIGINT) AS n_barcodes FROM brands_clean"
+)
+BRANDS_MISSING_CODE_SQL = _count_sql("brands_clean", "brand_code IS NULL")
+BRANDS_TEST_SHARE_SQL = _share_sql("name ILIKE '%test%'", "brands_clean", "is_test_brand")
+USERS_BY_STATE_SQL = _share_sql("state", "users_clean", "state")
+USERS_BY_ACTIVE_SQL = _share_sql("active", "users_clean", "active", share=False)
+USERS_BY_ROLE_SQL = _share_sql("role", "users_clean", "role")
+USERS_SIGNUPS_BY_MONTH_SQL = _share_sql(
+    "CAST(date_trunc('month', created_date) AS DATE)", "users_clean", "created_month", order=True, share=False
+)
+USERS_LOGINS_BY_MONTH_SQL = _share_sql("CAST(date_trunc('month', last_login) AS DATE)", "users_clean", "login_month", order=True)
+
+
+def _checks_sql() -> str:
+    def strip(sql: str) -> str:
+        return sql[sql.index("\nSELECT") + 1 :] if "\nSELECT" in sql else sql
+
+    parts = []
+    for name in SCALAR_CHECK_ORDER:
+        body = strip(globals()[f"{name.upper()}_SQL"])
+        parts.append(f"SELECT '{name}' AS check_name, n FROM ({body})")
+    return models_sql(" UNION ALL ".join(parts))
+
+
+QUALITY_SCALAR_CHECKS_SQL = _checks_sql()

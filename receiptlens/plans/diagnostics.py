@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from receiptlens.functions import amount, hours_between, strict_int, utc_month_start, whole_hours_between
 from receiptlens.operators.components import connected_components
-from receiptlens.plans.models import USERS_CLEAN_COLUMNS, checked_item, item_list, receipt_columns, with_cpg_id
+from receiptlens.plans.models import USERS_CLEAN_COLUMNS, checked_item, item_list, models_sql, receipt_columns, with_cpg_id
 
 # Relative standard deviation of the approximate distinct counts. 0.01 keeps
 # every group within a few percent (the estimator is near exact for small
@@ -149,3 +149,37 @@ def late_receipt_lines(typed_lines: DataFrame, after_hours: int = LATE_AFTER_HOU
         "received_at",
         whole_hours_between("received_at", "date_scanned").alias("hours_late"),
     )
+
+
+# ---- reference SQL (DuckDB) for the exact diagnostics ----
+
+RECEIPT_ITEM_MISMATCHES_SQL = models_sql(
+    """,
+line_items AS (
+  SELECT src_file, line_no, CAST(sum(quantity_purchased) AS BIGINT) AS item_quantity,
+         CAST(sum(item_price) AS DECIMAL(38,4)) AS item_spend
+  FROM items_purchased GROUP BY src_file, line_no)
+SELECT r.src_file, r.line_no, r.receipt_id, r.purchased_item_count AS header_items, l.item_quantity,
+       r.total_spent AS header_spend, l.item_spend
+FROM receipts_clean r LEFT JOIN line_items l USING (src_file, line_no)
+WHERE r.purchased_item_count IS DISTINCT FROM l.item_quantity OR r.total_spent IS DISTINCT FROM l.item_spend"""
+)
+DUPLICATE_USER_ROWS_SQL = models_sql(
+    "SELECT user_id, CAST(count(*) AS BIGINT) AS n_rows, "
+    "CAST(count(DISTINCT struct_pack(state, role, active, user_id, created_date, last_login)) AS BIGINT) AS n_versions "
+    "FROM users_clean WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) >= 2"
+)
+SHARED_BRAND_KEYS_SQL = models_sql(
+    """,
+brand_keys AS (
+  SELECT 'barcode' AS key_type, barcode AS key_value, brand_code FROM brands_clean
+  UNION ALL
+  SELECT 'cpg_id', CASE WHEN json_valid(cpg) THEN json_extract_string(cpg, '$."$id"."$oid"') END, brand_code FROM brands_clean)
+SELECT key_type, key_value, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT brand_code) AS BIGINT) AS n_codes
+FROM brand_keys WHERE key_value IS NOT NULL GROUP BY key_type, key_value HAVING count(*) >= 2"""
+)
+LATE_RECEIPT_LINES_SQL = models_sql(
+    "SELECT src_file, line_no, receipt_id, date_scanned, CAST(timezone('UTC', received_at) AS TIMESTAMP) AS received_at, "
+    "CAST((epoch_us(received_at) - epoch_us(date_scanned)) // 3600000000 AS BIGINT) AS hours_late "
+    "FROM receipts_clean WHERE date_scanned IS NOT NULL AND epoch_us(received_at) - epoch_us(date_scanned) > 48 * 3600000000"
+)

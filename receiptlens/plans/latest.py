@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from receiptlens.functions import epoch_millis_timestamp, object_id
 from receiptlens.operators.versions import latest_per_key
 from receiptlens.plans.models import (
+    ITEMS_PURCHASED_COLUMNS,
     RECEIPTS_CLEAN_COLUMNS,
     USERS_CLEAN_COLUMNS,
     items_purchased,
+    models_sql,
     receipts_clean,
     users_clean,
 )
@@ -68,3 +70,24 @@ def users_latest(raw_users: DataFrame) -> DataFrame:
     """Typed latest version of each user (columns as ``users_clean``)."""
     return users_clean(latest_raw_users(raw_users)).select(*USERS_CLEAN_COLUMNS)
 
+
+
+# ---- reference SQL (DuckDB) ----
+
+LATEST_CTES_SQL = """,
+receipt_versions AS (
+  SELECT *, row_number() OVER (PARTITION BY receipt_id
+    ORDER BY modify_date DESC NULLS LAST, received_at DESC, src_file DESC, line_no DESC) AS version_rank
+  FROM receipts_clean WHERE receipt_id IS NOT NULL),
+latest_receipt_lines AS (SELECT src_file, line_no FROM receipt_versions WHERE version_rank = 1),
+latest_items AS (SELECT i.* FROM items_purchased i JOIN latest_receipt_lines USING (src_file, line_no)),
+user_versions AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id
+    ORDER BY last_login DESC NULLS LAST, received_at DESC, src_file DESC, line_no DESC) AS version_rank
+  FROM users_clean WHERE user_id IS NOT NULL)"""
+
+RECEIPTS_LATEST_SQL = models_sql(
+    LATEST_CTES_SQL + "\nSELECT " + ", ".join(RECEIPTS_CLEAN_COLUMNS) + " FROM receipt_versions WHERE version_rank = 1"
+)
+USERS_LATEST_SQL = models_sql(LATEST_CTES_SQL + "\nSELECT " + ", ".join(USERS_CLEAN_COLUMNS) + " FROM user_versions WHERE version_rank = 1")
+ITEMS_LATEST_SQL = models_sql(LATEST_CTES_SQL + "\nSELECT " + ", ".join(ITEMS_PURCHASED_COLUMNS) + " FROM latest_items")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from receiptlens.functions import utc_month_start
 from receiptlens.operators.lookups import left_join_unique, unique_key_lookup
 from receiptlens.operators.ranking import descending, number_rows, pivot_ranks
-from receiptlens.plans.models import with_cpg_id
+from receiptlens.plans.models import models_sql, with_cpg_id
 
 UNMATCHED = "no matching brand"
 
@@ -202,3 +202,91 @@ def resolution_paths(resolved: DataFrame) -> DataFrame:
     return resolved.groupBy(path.alias("path")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.count_if(disagrees).cast("bigint").alias("n_partner_disagrees")
     )
+
+
+# ---- reference SQL (DuckDB), stating the same rules independently of Spark ----
+
+_RESOLUTION_CTES = """,
+barcode_lookup AS (
+  SELECT barcode, max(brand_code) AS brand_code FROM brands_clean
+  WHERE barcode IS NOT NULL GROUP BY barcode HAVING count(*) = 1),
+partner_lookup AS (
+  SELECT max(brand_code) AS brand_code, cpg_id FROM (
+    SELECT brand_code, CASE WHEN json_valid(cpg) THEN json_extract_string(cpg, '$."$id"."$oid"') END AS cpg_id
+    FROM brands_clean)
+  WHERE cpg_id IS NOT NULL GROUP BY cpg_id HAVING count(*) = 1),
+resolved AS (
+  SELECT i.quantity_purchased, i.item_price, i.receipt_id, i.user_id, i.purchase_date, i.brand_code, i.barcode,
+         i.rewards_product_partner_id, b1.brand_code AS b1_brand_code, b2.brand_code AS b2_brand_code,
+         coalesce(i.brand_code, b1.brand_code, b2.brand_code, 'no matching brand') AS resolved_brand_code
+  FROM {items} i
+  LEFT JOIN barcode_lookup b1 ON i.barcode = b1.barcode
+  LEFT JOIN partner_lookup b2 ON i.rewards_product_partner_id = b2.cpg_id),
+metrics AS (
+  SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS purchase_month, resolved_brand_code AS brand_code,
+         count(DISTINCT receipt_id) AS receipts_scanned,
+         CASE WHEN count(item_price) > 0
+              THEN CAST(CAST(sum(item_price) * 10000 AS BIGINT) AS DOUBLE) / CAST(count(item_price) * 10000 AS DOUBLE) END AS avg_spend,
+         CAST(sum(item_price) AS DECIMAL(38,4)) AS total_spend,
+         CAST(sum(quantity_purchased) AS BIGINT) AS items_purchased
+  FROM resolved GROUP BY 1, 2)"""
+
+
+def _ranked_sql(label: str, score: str, nulls: str = "FIRST") -> str:
+    return (
+        "SELECT purchase_month, brand_code, receipts_scanned, avg_spend, total_spend, items_purchased, "
+        f"'{label}' AS metric, CAST(row_number() OVER (PARTITION BY purchase_month "
+        f"ORDER BY {score} DESC NULLS {nulls}, brand_code ASC) AS INTEGER) AS rank "
+        "FROM metrics WHERE brand_code <> 'no matching brand'"
+    )
+
+
+def _long_sql(items_score: str = "total_spend", nulls: str = "FIRST") -> str:
+    rankings = [
+        _ranked_sql(RECEIPTS_SCANNED, "receipts_scanned", nulls),
+        _ranked_sql(AVERAGE_ITEM_SPEND, "avg_spend", nulls),
+        _ranked_sql(TOTAL_SPEND, "total_spend", nulls),
+        _ranked_sql(ITEMS_PURCHASED, items_score, nulls),
+    ]
+    return " UNION ALL ".join(f"SELECT * FROM ({r}) WHERE rank <= 5" for r in rankings)
+
+
+def _board_sql(long: str) -> str:
+    ranks = ", ".join(f"max(CASE WHEN rank = {i} THEN brand_code END) AS rank_{i}_brand" for i in range(1, 6))
+    return f"SELECT purchase_month, metric, {ranks} FROM ({long}) GROUP BY 1, 2 ORDER BY 1 ASC NULLS LAST, 2 ASC"
+
+
+def resolution_sql(select: str, items: str = "items_purchased", extra_ctes: str = "") -> str:
+    prefix = ",\n" + extra_ctes if extra_ctes else ""
+    return models_sql(prefix + _RESOLUTION_CTES.format(items=items) + "\n" + select)
+
+
+UNIQUE_BARCODE_LOOKUP_SQL = resolution_sql("SELECT barcode, brand_code FROM barcode_lookup")
+UNIQUE_PARTNER_LOOKUP_SQL = resolution_sql("SELECT brand_code, cpg_id FROM partner_lookup")
+RESOLVE_ITEM_BRANDS_SQL = resolution_sql("SELECT * FROM resolved")
+BRAND_METRICS_BY_MONTH_SQL = resolution_sql("SELECT * FROM metrics")
+RANK_BY_RECEIPTS_SQL = resolution_sql(_ranked_sql(RECEIPTS_SCANNED, "receipts_scanned"))
+RANK_BY_AVERAGE_SPEND_SQL = resolution_sql(_ranked_sql(AVERAGE_ITEM_SPEND, "avg_spend"))
+RANK_BY_TOTAL_SPEND_SQL = resolution_sql(_ranked_sql(TOTAL_SPEND, "total_spend"))
+RANK_BY_ITEMS_SQL = resolution_sql(_ranked_sql(ITEMS_PURCHASED, "total_spend"))
+TOP_BRANDS_LONG_SQL = resolution_sql(_long_sql())
+TOP_BRANDS_BY_MONTH_SQL = resolution_sql(_board_sql(_long_sql()))
+TOP_BRANDS_BY_MONTH_CORRECTED_SQL = resolution_sql(_board_sql(_long_sql("items_purchased", "LAST")))
+BRAND_RESOLUTION_PATHS_SQL = resolution_sql(
+    "SELECT path, count(*) AS n, count(*) FILTER (WHERE b2_brand_code IS NOT NULL AND b2_brand_code <> resolved_brand_code) "
+    "AS n_partner_disagrees FROM (SELECT *, CASE WHEN brand_code IS NOT NULL THEN 'own code' "
+    "WHEN b1_brand_code IS NOT NULL THEN 'barcode' WHEN b2_brand_code IS NOT NULL THEN 'partner id' "
+    "ELSE 'unmatched' END AS path FROM resolved) GROUP BY path"
+)
+
+TOP_BRANDS_LATEST_RECEIPTS_SQL = resolution_sql(
+    _board_sql(_long_sql()),
+    items="latest_items",
+    extra_ctes="""receipt_versions AS (
+  SELECT *, row_number() OVER (PARTITION BY receipt_id
+    ORDER BY modify_date DESC NULLS LAST, received_at DESC, src_file DESC, line_no DESC) AS version_rank
+  FROM receipts_clean WHERE receipt_id IS NOT NULL),
+latest_items AS (
+  SELECT i.* FROM items_purchased i
+  JOIN (SELECT src_file, line_no FROM receipt_versions WHERE version_rank = 1) USING (src_file, line_no))""",
+)

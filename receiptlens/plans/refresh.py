@@ -38,3 +38,29 @@ def refresh_models(spark: SparkSession, entity_lines: dict[str, DataFrame], out_
     write("receipts_clean", models.receipts_clean(raw["receipts"]))
     write("items_purchased", models.items_purchased(raw["receipts"]))
     return spark.createDataFrame(counts, TABLE_COUNTS_SCHEMA)
+
+
+# ---- reference SQL (DuckDB): row counts of the eight tables ----
+
+
+def _refresh_sql() -> str:
+    from receiptlens.plans.models import models_sql
+
+    tables = {
+        "raw_receipts": "raw_receipts",
+        "raw_users": "raw_users",
+        "raw_brands": "raw_brands",
+        "users_clean": "users_clean",
+        "brands_clean": "brands_clean",
+        "receipts_clean": "receipts_clean",
+        "items_purchased": "items_purchased",
+    }
+    counts = [f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM {t}" for name, t in tables.items()]
+    counts.append(
+        "SELECT 'bad_lines', CAST(count(*) AS BIGINT) FROM (SELECT doc FROM receipt_docs UNION ALL SELECT doc FROM user_docs "
+        "UNION ALL SELECT doc FROM brand_docs) WHERE NOT coalesce(CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' END, false)"
+    )
+    return models_sql(" UNION ALL ".join(counts))
+
+
+REFRESH_MODELS_SQL = _refresh_sql()

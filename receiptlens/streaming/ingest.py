@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from receiptlens.plans.models import RECEIPTS_CLEAN_COLUMNS, items_purchased, receipts_clean
+from receiptlens.plans.models import ITEMS_PURCHASED_COLUMNS, RECEIPTS_CLEAN_COLUMNS, items_purchased, models_sql, receipts_clean
 from receiptlens.sources.exports import RECEIPT_FIELDS, land_raw, quarantine
 from receiptlens.streaming.sources import run_to_end
 
@@ -62,3 +62,11 @@ def run_flatten(spark, lines_stream: DataFrame, root: str) -> DataFrame:
     run_to_end(flatten_items(lines_stream, f"{root}/items", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/items").drop("batch_id")
 
+
+
+# ---- reference SQL (DuckDB): the tables the streams end with once every line is read ----
+
+STREAM_INGEST_RECEIPTS_SQL = models_sql("SELECT src_file, line_no, " + ", ".join(RECEIPTS_CLEAN_COLUMNS) + " FROM receipts_clean")
+STREAM_ITEMS_PURCHASED_SQL = models_sql(
+    "SELECT src_file, line_no, CAST(item_index AS INTEGER) AS item_index, " + ", ".join(ITEMS_PURCHASED_COLUMNS) + " FROM items_purchased"
+)

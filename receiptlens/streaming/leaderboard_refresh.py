@@ -54,3 +54,8 @@ def run_leaderboard_refresh(spark, lines_stream: DataFrame, brands: DataFrame, r
         .select(*lb.LEADERBOARD_COLUMNS)
         .orderBy(F.col("purchase_month").asc_nulls_last(), F.col("metric").asc())
     )
+
+
+# ---- reference SQL (DuckDB): the refreshed board equals the batch leaderboard ----
+
+STREAM_TOP_BRANDS_REFRESH_SQL = lb.TOP_BRANDS_BY_MONTH_SQL

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receiptlens.operators.versions import latest_per_key
+from receiptlens.plans.latest import RECEIPTS_LATEST_SQL, USERS_LATEST_SQL
 from receiptlens.plans.models import RECEIPTS_CLEAN_COLUMNS, USERS_CLEAN_COLUMNS, receipts_clean, users_clean
 from receiptlens.session import ensure_checkpoint_dir
 from receiptlens.sources.exports import RECEIPT_FIELDS, USER_FIELDS, parse_documents
@@ -80,3 +81,9 @@ def run_receipts_upsert(spark, lines_stream: DataFrame, root: str) -> DataFrame:
 def run_users_upsert(spark, lines_stream: DataFrame, root: str) -> DataFrame:
     run_to_end(upsert_users(lines_stream, f"{root}/users_latest", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/users_latest").select(*USERS_CLEAN_COLUMNS)
+
+
+# ---- reference SQL (DuckDB): the merged tables equal the batch latest versions ----
+
+STREAM_RECEIPTS_UPSERT_SQL = RECEIPTS_LATEST_SQL
+STREAM_USERS_UPSERT_SQL = USERS_LATEST_SQL
