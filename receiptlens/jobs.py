@@ -17,15 +17,20 @@ from receiptlens.streaming.sources import read_line_stream
 
 
 def receipt_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return exports.read_export_lines(spark, source_dir, "receipt_docs")
+    return exports.spread_lines(exports.read_export_lines(spark, source_dir, "receipt_docs"))
 
 
 def user_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return exports.read_export_lines(spark, source_dir, "user_docs")
+    return exports.spread_lines(exports.read_export_lines(spark, source_dir, "user_docs"))
 
 
 def brand_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return exports.read_export_lines(spark, source_dir, "brand_docs")
+    return exports.spread_lines(exports.read_export_lines(spark, source_dir, "brand_docs"))
+
+
+def receipt_documents(spark: SparkSession, source_dir: str, fields=exports.RECEIPT_FIELDS, keep=("src_file", "line_no")) -> DataFrame:
+    """Receipt documents with only ``fields`` parsed, plus the ``keep`` line columns."""
+    return exports.parse_documents(receipt_lines(spark, source_dir), fields, keep=keep)
 
 
 def entity_lines(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -71,11 +76,11 @@ def brands_clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def receipts_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.receipts_clean(land_receipts_raw(spark, source_dir))
+    return models.receipts_clean(receipt_documents(spark, source_dir, models.RECEIPT_HEADER_FIELDS))
 
 
 def items_purchased(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.items_purchased(land_receipts_raw(spark, source_dir))
+    return models.items_purchased(receipt_documents(spark, source_dir, models.ITEM_SOURCE_FIELDS))
 
 
 # ---- brand resolution and leaderboard ----------------------------------------
@@ -276,12 +281,12 @@ def quality_scalar_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- latest versions ----------------------------------------------------------------
 
 
-def _raw_receipts_landed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return exports.parse_documents(receipt_lines(spark, source_dir), exports.RECEIPT_FIELDS, keep=latest.LANDING_ORDER)
+def _raw_receipts_landed(spark: SparkSession, source_dir: str, fields=exports.RECEIPT_FIELDS) -> DataFrame:
+    return receipt_documents(spark, source_dir, fields, keep=latest.LANDING_ORDER)
 
 
 def receipts_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return latest.receipts_latest(_raw_receipts_landed(spark, source_dir))
+    return latest.receipts_latest(_raw_receipts_landed(spark, source_dir, models.RECEIPT_HEADER_FIELDS))
 
 
 def users_latest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -329,7 +334,7 @@ def scan_lag_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_receipt_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    typed = models.receipts_clean(_raw_receipts_landed(spark, source_dir), keep=latest.LANDING_ORDER)
+    typed = models.receipts_clean(_raw_receipts_landed(spark, source_dir, models.RECEIPT_HEADER_FIELDS), keep=latest.LANDING_ORDER)
     return diagnostics.late_receipt_lines(typed)
 
 

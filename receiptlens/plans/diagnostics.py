@@ -11,7 +11,8 @@ from pyspark.sql.types import DecimalType
 
 from receiptlens.functions import amount, hours_between, strict_int, utc_month_start, whole_hours_between
 from receiptlens.operators.components import connected_components
-from receiptlens.plans.models import USERS_CLEAN_COLUMNS, checked_item, item_list, models_sql, receipt_columns, with_cpg_id
+from receiptlens.operators.projection import select_once
+from receiptlens.plans.models import USERS_CLEAN_COLUMNS, checked_item, models_sql, with_item_list, receipt_columns, with_cpg_id
 
 # Relative standard deviation of the approximate distinct counts. 0.01 keeps
 # every group within a few percent (the estimator is near exact for small
@@ -31,15 +32,11 @@ def receipt_item_mismatches(raw_receipts: DataFrame) -> DataFrame:
     Each line's items are summed inside the row with array functions: no
     explode, no shuffle, one parse of the item list.
     """
-    parsed = raw_receipts.select(
-        "src_file",
-        "line_no",
-        *receipt_columns(),
-        F.transform(item_list("rewardsReceiptItemList"), checked_item).alias("_items"),
-    )
-    items = F.col("_items")
-    typed = parsed.select(
-        "*",
+    parsed = with_item_list(raw_receipts, "src_file", "line_no", *receipt_columns())
+    items = F.transform("_items", checked_item)
+    typed = select_once(
+        parsed,
+        *[c for c in parsed.columns if c != "_items"],
         _sum_or_null(F.transform(items, lambda x: strict_int(x["quantityPurchased"]).cast("bigint")), "bigint").alias("item_quantity"),
         _sum_or_null(F.transform(items, lambda x: amount(x["itemPrice"]).cast(DecimalType(38, 4))), "decimal(38,4)").alias("item_spend"),
     )

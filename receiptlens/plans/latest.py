@@ -36,7 +36,7 @@ def latest_raw_receipts(raw_receipts: DataFrame, with_items: bool = True) -> Dat
     the item list (``with_items=False``) when only headers are wanted, so the
     shuffle does not carry it.
     """
-    fields = [f for f in RECEIPT_FIELDS if with_items or f != "rewardsReceiptItemList"]
+    fields = [f for f in RECEIPT_FIELDS if (with_items or f != "rewardsReceiptItemList") and f in raw_receipts.columns]
     keyed = raw_receipts.select(
         object_id("_id").alias("_key"),
         epoch_millis_timestamp("modifyDate").alias("_version"),

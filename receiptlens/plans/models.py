@@ -22,7 +22,8 @@ from receiptlens.functions import (
     strict_boolean,
     strict_int,
 )
-from receiptlens.sources.exports import text_schema
+from receiptlens.operators.projection import select_once
+from receiptlens.sources.exports import RECEIPT_FIELDS, text_schema
 
 # Item fields the models read from each element of rewardsReceiptItemList.
 ITEM_FIELDS = ("quantityPurchased", "itemPrice", "brandCode", "barcode", "rewardsProductPartnerId")
@@ -46,6 +47,11 @@ RECEIPTS_CLEAN_COLUMNS = (
     "points_awarded_date",
     "purchase_date",
 )
+# Raw receipt fields each typed model reads; parsing only these skips copying
+# the rest (the item list is most of a receipt's text).
+RECEIPT_HEADER_FIELDS = tuple(f for f in RECEIPT_FIELDS if f != "rewardsReceiptItemList")
+ITEM_SOURCE_FIELDS = ("_id", "userId", "purchaseDate", "rewardsReceiptItemList")
+
 ITEMS_PURCHASED_COLUMNS = (
     "quantity_purchased",
     "item_price",
@@ -121,20 +127,30 @@ def receipts_clean(raw_receipts: DataFrame, keep: Sequence[str] = ()) -> DataFra
     return raw_receipts.select(*keep, *receipt_columns())
 
 
-def item_list(list_text: Column | str = "rewardsReceiptItemList") -> Column:
-    """The item list parsed once into ``array<struct<text fields>>``.
+def parse_item_list(list_text: Column | str = "rewardsReceiptItemList") -> Column:
+    """The item list text parsed into ``array<struct<text fields>>`` (NULL text gives NULL)."""
+    text = F.col(list_text) if isinstance(list_text, str) else list_text
+    return F.from_json(text, ITEM_LIST_TYPE)
+
 
-    NULL text gives NULL (no items). Text that is not a JSON array, or an array
-    holding a non-object element, fails the job: the JSON functions would
-    otherwise turn it into NULL or a one-item list silently.
+def checked_item_list(parsed: Column | str, list_text: Column | str = "rewardsReceiptItemList") -> Column:
+    """``parsed`` unless the text is not a JSON array of objects, which fails the job.
+
+    The JSON functions would otherwise turn such a list into NULL, or a lone
+    object into a one-item list, silently.
     """
+    parsed = F.col(parsed) if isinstance(parsed, str) else parsed
     text = F.col(list_text) if isinstance(list_text, str) else list_text
-    parsed = F.from_json(text, ITEM_LIST_TYPE)
     not_array = text.isNotNull() & (parsed.isNull() | ~F.regexp_like(text, F.lit(r"^[ \t\r\n]*\[")))
-    return F.when(
-        not_array,
-        F.raise_error(F.concat(F.lit("rewardsReceiptItemList is not a JSON array of objects: "), F.left(text, F.lit(200)))).cast(ITEM_LIST_TYPE),
-    ).otherwise(parsed)
+    message = F.concat(F.lit("rewardsReceiptItemList is not a JSON array of objects: "), F.left(text, F.lit(200)))
+    return F.when(not_array, F.raise_error(message).cast(ITEM_LIST_TYPE)).otherwise(parsed)
+
+
+def with_item_list(raw_receipts: DataFrame, *columns: Column | str, name: str = "_items") -> DataFrame:
+    """``columns`` plus the checked, parsed item list as ``name``, parsing each list once."""
+    parsed = raw_receipts.select(*columns, "rewardsReceiptItemList", parse_item_list().alias("_parsed"))
+    kept = [c for c in parsed.columns if c not in ("rewardsReceiptItemList", "_parsed")]
+    return select_once(parsed, *kept, checked_item_list("_parsed").alias(name))
 
 
 def checked_item(item: Column) -> Column:
@@ -150,13 +166,21 @@ def items_purchased(raw_receipts: DataFrame, keep: Sequence[str] = (), with_posi
     With ``with_position`` the 1-based ``item_index`` of the element is added
     after ``keep``, so ``(keep..., item_index)`` identifies an item row.
     """
-    exploded = raw_receipts.select(
+    header = with_item_list(
+        raw_receipts,
         *keep,
         object_id("_id").alias("receipt_id"),
         F.col("userId").alias("user_id"),
         epoch_millis_timestamp("purchaseDate").alias("purchase_date"),
-        F.posexplode(item_list("rewardsReceiptItemList")).alias("_pos", "_item"),
-    ).withColumn("_item", checked_item(F.col("_item")))
+    )
+    # The outer form plus a position filter drops absent and empty lists just as
+    # posexplode does, but keeps the optimizer from inferring a size filter that
+    # it would push below the parse and so evaluate the JSON parse twice.
+    exploded = (
+        header.select(*keep, "receipt_id", "user_id", "purchase_date", F.posexplode_outer("_items").alias("_pos", "_item"))
+        .filter(F.col("_pos").isNotNull())
+        .withColumn("_item", checked_item(F.col("_item")))
+    )
     position = [(F.col("_pos") + 1).cast("int").alias("item_index")] if with_position else []
     item = F.col("_item")
     return exploded.select(

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from receiptlens.operators.projection import select_once
+
 # Top-level fields each export declares, in the order the raw tables keep them.
 RECEIPT_FIELDS = (
     "_id",
@@ -65,6 +67,21 @@ def read_export_lines(spark: SparkSession, source_dir: str, table: str) -> DataF
     return spark.read.schema(LINE_SCHEMA).parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Lines spread over every core when the scan yields fewer splits than cores.
+
+    JSON parsing is the costly step and runs once per input split. A few
+    large files can arrive as fewer splits than the cluster has cores; then a
+    round-robin repartition lets every core parse. A large input already has
+    many more splits than cores and is left as it is, so no shuffle of raw
+    text happens at scale.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def text_schema(fields: Sequence[str]) -> StructType:
     return StructType([StructField(f, StringType()) for f in fields])
 
@@ -92,11 +109,10 @@ def parse_documents(lines: DataFrame, fields: Sequence[str], keep: Sequence[str]
     Keys match case-sensitively and undeclared keys are dropped.
     """
     parsed = F.from_json("doc", text_schema(fields), {"mode": "PERMISSIVE"})
-    return (
-        lines.filter(is_document("doc"))
-        .select(*keep, parsed.alias("_fields"))
-        .select(*keep, *[F.col("_fields")[f].alias(f) for f in fields])
-    )
+    # select_once: a later filter on a parsed field must not copy the parse
+    # into the filter and run it twice.
+    docs = lines.filter(is_document("doc")).select(*keep, parsed.alias("_fields"))
+    return select_once(docs, *keep, *[F.col("_fields")[f].alias(f) for f in fields])
 
 
 def land_raw(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
