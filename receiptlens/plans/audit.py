@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from receiptlens.functions import utc_month_start, whole_days_between
 from receiptlens.plans.models import models_sql
 from receiptlens.operators.profiling import (
-    count_many,
     count_where,
     distinct_count,
     distribution,
@@ -279,34 +278,82 @@ SCALAR_CHECK_ORDER = (
 
 
 def _as_rows(one_row: DataFrame) -> DataFrame:
-    """A one-row frame of bigint counts to ``(check_name, n)`` rows."""
+    """A one-row frame of bigint counts to ``(check_name, n)`` rows, in column order."""
     pairs = [F.struct(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("n")) for c in one_row.columns]
     return one_row.select(F.explode(F.array(*pairs)).alias("_r")).select("_r.*")
 
 
 def scalar_checks(items: DataFrame, receipts: DataFrame, brands: DataFrame, users: DataFrame) -> DataFrame:
-    """The fourteen counting checks as ``(check_name, n)`` rows.
-
-    Counts on each table share one aggregate pass; the distinct and orphan
-    counts are the only extra work.
+    """The fourteen counting checks as ``(check_name, n)`` rows, in one pass per table.
+
+    Every input row becomes tagged facts: item barcodes and user ids as child
+    keys, brand barcodes and user ids as parent keys, and one fact per row
+    carrying the row's predicate flags. One grouped aggregate on
+    ``(kind, key)`` (combined map-side, so a hot key or the per-row facts
+    cost one row per task) yields per-key presence and the flag sums; one
+    final fold turns them into the distinct counts, the ``NOT IN`` orphan
+    counts and the row counts. No table is read twice and nothing is joined.
     """
-    parts = [
-        _as_rows(count_many(items, item_count_checks())),
-        _as_rows(
-            items.agg(
-                F.count_distinct("barcode").alias("items_distinct_barcodes"),
-                F.count_distinct("user_id").alias("items_distinct_users"),
-            )
-        ),
-        _as_rows(items_orphan_barcodes(items, brands).withColumnRenamed("n", "items_orphan_barcodes")),
-        _as_rows(items_orphan_users(items, users).withColumnRenamed("n", "items_orphan_users")),
-        _as_rows(count_many(receipts, receipt_count_checks())),
-        _as_rows(count_many(brands, brand_count_checks())),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    flags = {**item_count_checks(), **receipt_count_checks(), **brand_count_checks()}
+    names = list(flags)
+
+    def facts(df: DataFrame, kind: str, key, child: bool, parent: bool, own: dict) -> Column:
+        values = [
+            (F.lit(1) if own[n] is None else F.coalesce(own[n], F.lit(False)).cast("int")) if n in own else F.lit(0)
+            for n in names
+        ]
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            (key if key is not None else F.lit(None)).cast("string").alias("key"),
+            F.lit(child).alias("child"),
+            F.lit(parent).alias("parent"),
+            *[v.alias(n) for v, n in zip(values, names)],
+        )
+
+    item_flags = item_count_checks()
+    tagged = (
+        items.select(
+            F.explode(
+                F.array(
+                    facts(items, "barcode", F.col("barcode"), True, False, {}),
+                    facts(items, "user", F.col("user_id"), True, False, {}),
+                    facts(items, "row", None, False, False, item_flags),
+                )
+            ).alias("_f")
+        )
+        .unionByName(brands.select(F.explode(F.array(
+            facts(brands, "barcode", F.col("barcode"), False, True, {}),
+            facts(brands, "row", None, False, False, brand_count_checks()),
+        )).alias("_f")))
+        .unionByName(users.select(facts(users, "user", F.col("user_id"), False, True, {}).alias("_f")))
+        .unionByName(receipts.select(facts(receipts, "row", None, False, False, receipt_count_checks()).alias("_f")))
+        .select("_f.*")
+    )
+    per_key = tagged.groupBy("kind", "key").agg(
+        F.max("child").alias("child"), F.max("parent").alias("parent"), *[F.sum(n).alias(n) for n in names]
+    )
+
+    def distinct_children(kind: str) -> Column:
+        return F.count_if((F.col("kind") == kind) & F.col("key").isNotNull() & F.col("child"))
+
+    def orphans(kind: str) -> Column:
+        parent_null = F.max((F.col("kind") == kind) & F.col("key").isNull() & F.col("parent"))
+        missing = F.count_if((F.col("kind") == kind) & F.col("key").isNotNull() & F.col("child") & ~F.col("parent"))
+        return F.when(F.coalesce(parent_null, F.lit(False)), F.lit(0)).otherwise(missing)
+
+    def row_sum(n: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == "row", F.col(n))), F.lit(0))
+
+    computed = {
+        "items_distinct_barcodes": distinct_children("barcode"),
+        "items_orphan_barcodes": orphans("barcode"),
+        "items_distinct_users": distinct_children("user"),
+        "items_orphan_users": orphans("user"),
+    }
+    one_row = per_key.agg(
+        *[(computed[c] if c in computed else row_sum(c)).cast("bigint").alias(c) for c in SCALAR_CHECK_ORDER]
+    )
+    return _as_rows(one_row)
 
 
 # ---- reference SQL (DuckDB), stating the same rules independently of Spark ----
