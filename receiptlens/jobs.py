@@ -11,7 +11,7 @@ from receiptlens.plans import audit, diagnostics, latest, models, refresh
 from receiptlens.plans import leaderboard as lb
 from receiptlens.session import new_run_dir
 from receiptlens.sources import exports
-from receiptlens.sources.sinks import replace_table
+from receiptlens.sources.sinks import publish, replace_table
 from receiptlens.streaming import ingest, leaderboard_refresh, upsert
 from receiptlens.streaming.sources import read_line_stream
 
@@ -41,46 +41,70 @@ def entity_lines(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     }
 
 
-# ---- landing ---------------------------------------------------------------
+# ---- landing ----------------------------------------------------------------
+
+
+def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as table ``name`` in a fresh run folder, publish it and read it back."""
+    path = f"{new_run_dir(spark, name)}/{name}"
+    replace_table(df, path)
+    return publish(spark, name, path)
+
+
+def _published(name: str, df: DataFrame) -> DataFrame:
+    """Make ``df`` queryable from SQL as ``name``."""
+    df.createOrReplaceTempView(name)
+    return df
 
 
 def land_receipts_raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    return exports.land_raw(receipt_lines(spark, source_dir), exports.RECEIPT_FIELDS)
+    """Write the raw all-text receipts table and return it."""
+    return _written(spark, "raw_receipts", exports.land_raw(receipt_lines(spark, source_dir), exports.RECEIPT_FIELDS))
 
 
 def land_users_raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    return exports.land_raw(user_lines(spark, source_dir), exports.USER_FIELDS)
+    return _written(spark, "raw_users", exports.land_raw(user_lines(spark, source_dir), exports.USER_FIELDS))
 
 
 def land_brands_raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    return exports.land_raw(brand_lines(spark, source_dir), exports.BRAND_FIELDS)
+    return _written(spark, "raw_brands", exports.land_raw(brand_lines(spark, source_dir), exports.BRAND_FIELDS))
 
 
 def quarantine_bad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return exports.quarantine(entity_lines(spark, source_dir))
+    """Write every line that is not one JSON object, from all three exports."""
+    return _written(spark, "bad_lines", exports.quarantine(entity_lines(spark, source_dir)))
 
 
 def export_file_health(spark: SparkSession, source_dir: str) -> DataFrame:
-    return exports.export_file_health(entity_lines(spark, source_dir))
+    """Write the per-file validation report."""
+    return _written(spark, "export_file_health", exports.export_file_health(entity_lines(spark, source_dir)))
 
 
 # ---- typed models ----------------------------------------------------------
 
 
+def _raw_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exports.land_raw(user_lines(spark, source_dir), exports.USER_FIELDS)
+
+
+def _raw_brands(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exports.land_raw(brand_lines(spark, source_dir), exports.BRAND_FIELDS)
+
+
 def users_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.users_clean(land_users_raw(spark, source_dir))
+    return _published("users_clean", models.users_clean(_raw_users(spark, source_dir)))
 
 
 def brands_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.brands_clean(land_brands_raw(spark, source_dir))
+    return _published("brands_clean", models.brands_clean(_raw_brands(spark, source_dir)))
 
 
 def receipts_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.receipts_clean(receipt_documents(spark, source_dir, models.RECEIPT_HEADER_FIELDS))
+    return _published("receipts_clean", models.receipts_clean(receipt_documents(spark, source_dir, models.RECEIPT_HEADER_FIELDS)))
 
 
 def items_purchased(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.items_purchased(receipt_documents(spark, source_dir, models.ITEM_SOURCE_FIELDS))
+    return _published("items_purchased", models.items_purchased(receipt_documents(spark, source_dir, models.ITEM_SOURCE_FIELDS)))
 
 
 # ---- brand resolution and leaderboard ----------------------------------------
@@ -306,7 +330,8 @@ def top_brands_latest_receipts(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def receipt_item_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
-    return diagnostics.receipt_item_mismatches(land_receipts_raw(spark, source_dir))
+    fields = (*models.RECEIPT_HEADER_FIELDS, "rewardsReceiptItemList")
+    return diagnostics.receipt_item_mismatches(receipt_documents(spark, source_dir, fields))
 
 
 def duplicate_user_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,6 +30,17 @@ def unique_key_lookup(dim: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
+# Largest lookup, in rows, that is broadcast to every executor. A lookup row is
+# a key and a brand code, a few dozen bytes, so this caps a broadcast at a few
+# tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def small_enough_to_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``lookup`` holds at most ``max_rows`` rows, counted without reading more."""
+    return lookup.limit(max_rows + 1).count() <= max_rows
+
+
 def left_join_unique(
     fact: DataFrame,
     fact_key: str,
@@ -37,6 +48,7 @@ def left_join_unique(
     lookup_key: str,
     values: Sequence[tuple[str, str]],
     null_spread: int = 64,
+    max_broadcast_rows: int | None = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left join ``fact`` to a lookup with at most one row per key.
 
@@ -46,7 +58,11 @@ def left_join_unique(
     of all items or more). The join key therefore pairs the key with a small
     salt that is 0 for every real key and spreads NULL-key rows over
     ``null_spread`` values, so they scatter across tasks and still match
-    nothing. When the optimizer broadcasts the lookup the salt costs nothing.
+    nothing.
+
+    The lookup is broadcast only after counting that it holds at most
+    ``max_broadcast_rows`` rows (None skips the count and leaves the choice to
+    the optimizer); a larger lookup takes the shuffled join.
     """
     fact_salt = F.when(F.col(fact_key).isNull(), F.pmod(F.xxhash64(*fact.columns), F.lit(null_spread))).otherwise(F.lit(0))
     keyed_fact = fact.withColumn("_jk", F.struct(F.col(fact_key).alias("k"), fact_salt.cast("int").alias("s")))
@@ -54,4 +70,6 @@ def left_join_unique(
         F.struct(F.col(lookup_key).alias("k"), F.lit(0).alias("s")).alias("_jk"),
         *[F.col(src).alias(dst) for src, dst in values],
     )
+    if max_broadcast_rows is not None and small_enough_to_broadcast(lookup, max_broadcast_rows):
+        keyed_lookup = F.broadcast(keyed_lookup)
     return keyed_fact.join(keyed_lookup, on="_jk", how="left").drop("_jk")

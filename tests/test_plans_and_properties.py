@@ -77,3 +77,20 @@ def test_refresh_covers_every_line_and_repeats(spark, data_dir):
     assert spark.table("items_purchased").count() == counts["items_purchased"]
     again = {r.table_name: r.n_rows for r in jobs.refresh_models(spark, folder).collect()}
     assert again == counts
+
+
+def test_lookup_broadcast_only_when_counted_small(spark, data_dir):
+    from receiptlens.operators.lookups import left_join_unique
+
+    fact = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "k string, v int")
+    lookup = spark.createDataFrame([("a", "X"), ("c", "Y")], "k string, code string")
+    small = left_join_unique(fact, "k", lookup, "k", [("code", "code")], max_broadcast_rows=10)
+    large = left_join_unique(fact, "k", lookup, "k", [("code", "code")], max_broadcast_rows=1)
+    assert "BroadcastHashJoin" in plan_text(small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" in plan_text(large)
+        assert sorted(map(repr, large.collect())) == sorted(map(repr, small.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted((r.v, r.code) for r in small.collect()) == [(1, "X"), (2, None), (3, None)]
