@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from receiptlens.plans import audit, diagnostics, latest, models, refresh
 from receiptlens.plans import leaderboard as lb
-from receiptlens.session import new_run_dir
+from receiptlens.session import job_dir, new_run_dir
 from receiptlens.sources import exports
 from receiptlens.sources.sinks import publish, replace_table
 from receiptlens.streaming import ingest, leaderboard_refresh, upsert
@@ -44,9 +44,9 @@ def entity_lines(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 # ---- landing ----------------------------------------------------------------
 
 
-def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as table ``name`` in a fresh run folder, publish it and read it back."""
-    path = f"{new_run_dir(spark, name)}/{name}"
+def _written(spark: SparkSession, name: str, df: DataFrame, source_dir: str) -> DataFrame:
+    """Write ``df`` as table ``name`` (replacing the last one from this source), publish it and read it back."""
+    path = f"{job_dir(spark, name, source_dir)}/{name}"
     replace_table(df, path)
     return publish(spark, name, path)
 
@@ -59,25 +59,25 @@ def _published(name: str, df: DataFrame) -> DataFrame:
 
 def land_receipts_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the raw all-text receipts table and return it."""
-    return _written(spark, "raw_receipts", exports.land_raw(receipt_lines(spark, source_dir), exports.RECEIPT_FIELDS))
+    return _written(spark, "raw_receipts", exports.land_raw(receipt_lines(spark, source_dir), exports.RECEIPT_FIELDS), source_dir)
 
 
 def land_users_raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _written(spark, "raw_users", exports.land_raw(user_lines(spark, source_dir), exports.USER_FIELDS))
+    return _written(spark, "raw_users", exports.land_raw(user_lines(spark, source_dir), exports.USER_FIELDS), source_dir)
 
 
 def land_brands_raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _written(spark, "raw_brands", exports.land_raw(brand_lines(spark, source_dir), exports.BRAND_FIELDS))
+    return _written(spark, "raw_brands", exports.land_raw(brand_lines(spark, source_dir), exports.BRAND_FIELDS), source_dir)
 
 
 def quarantine_bad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every line that is not one JSON object, from all three exports."""
-    return _written(spark, "bad_lines", exports.quarantine(entity_lines(spark, source_dir)))
+    return _written(spark, "bad_lines", exports.quarantine(entity_lines(spark, source_dir)), source_dir)
 
 
 def export_file_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the per-file validation report."""
-    return _written(spark, "export_file_health", exports.export_file_health(entity_lines(spark, source_dir)))
+    return _written(spark, "export_file_health", exports.export_file_health(entity_lines(spark, source_dir)), source_dir)
 
 
 # ---- typed models ----------------------------------------------------------
@@ -161,8 +161,8 @@ def brand_resolution_paths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_models(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land, quarantine, type and publish all tables below a fresh run folder."""
-    return refresh.refresh_models(spark, entity_lines(spark, source_dir), new_run_dir(spark, "refresh_models"))
+    """Land, quarantine, type and publish all tables, replacing those of the last run on this source."""
+    return refresh.refresh_models(spark, entity_lines(spark, source_dir), job_dir(spark, "refresh_models", source_dir))
 
 
 # ---- audit -------------------------------------------------------------------------
@@ -297,7 +297,7 @@ def quality_scalar_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     findings = audit.scalar_checks(
         _items(spark, source_dir), receipts_clean(spark, source_dir), brands_clean(spark, source_dir), users_clean(spark, source_dir)
     )
-    path = new_run_dir(spark, "quality_scalar_checks") + "/findings"
+    path = job_dir(spark, "quality_scalar_checks", source_dir) + "/findings"
     replace_table(findings, path)
     return spark.read.parquet(path)
 

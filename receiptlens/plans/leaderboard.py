@@ -50,10 +50,13 @@ def resolve_item_brands(items: DataFrame, brands: DataFrame) -> DataFrame:
     Keys match as exact text and NULL never matches. A lookup match whose code
     is NULL falls through to the next key; an empty-string code is a value.
     """
-    by_barcode = left_join_unique(items, "barcode", unique_barcode_lookup(brands), "barcode", [("brand_code", "b1_brand_code")])
-    by_partner = left_join_unique(
-        by_barcode, "rewards_product_partner_id", unique_partner_lookup(brands), "cpg_id", [("brand_code", "b2_brand_code")]
-    )
+    return resolve_with_lookups(items, unique_barcode_lookup(brands), unique_partner_lookup(brands))
+
+
+def resolve_with_lookups(items: DataFrame, barcode_lookup: DataFrame, partner_lookup: DataFrame) -> DataFrame:
+    """``resolve_item_brands`` with lookups built beforehand (for example once per stream)."""
+    by_barcode = left_join_unique(items, "barcode", barcode_lookup, "barcode", [("brand_code", "b1_brand_code")])
+    by_partner = left_join_unique(by_barcode, "rewards_product_partner_id", partner_lookup, "cpg_id", [("brand_code", "b2_brand_code")])
     return by_partner.withColumn(
         "resolved_brand_code", F.coalesce("brand_code", "b1_brand_code", "b2_brand_code", F.lit(UNMATCHED))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,3 +34,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write to the shared work dir."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_work_dir(spark) + "/rdd-checkpoints")
+
+
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder where job ``name`` keeps the tables it builds from ``source``.
+
+    The same job over the same source always uses the same folder, so a rerun
+    replaces its tables instead of adding another copy.
+    """
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_work_dir(spark)}/{name}/{digest}"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from receiptlens.functions import utc_month_start
 from receiptlens.plans import leaderboard as lb
 from receiptlens.plans.models import items_purchased
+from receiptlens.session import ensure_checkpoint_dir
 from receiptlens.sources.exports import RECEIPT_FIELDS, land_raw
 from receiptlens.streaming.sources import run_to_end
 
@@ -24,12 +25,21 @@ LINE_KEY = ("src_file", "line_no")
 
 
 def refresh_leaderboard(lines_stream: DataFrame, brands: DataFrame, items_table: str, board_table: str, checkpoint: str, available_now: bool = True):
-    """Start the stream; ``brands`` is the typed brand table, read whole as a fixed lookup."""
+    """Start the stream; ``brands`` is the typed brand table, read whole as a fixed lookup.
+
+    The two brand lookups are built once, before the first batch, and
+    checkpointed to the shared folder; every batch joins against them.
+    """
+    ensure_checkpoint_dir(brands.sparkSession)
+    barcode_lookup = lb.unique_barcode_lookup(brands).checkpoint()
+    partner_lookup = lb.unique_partner_lookup(brands).checkpoint()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         items = items_purchased(land_raw(batch, RECEIPT_FIELDS), keep=LINE_KEY, with_position=True)
-        resolved = lb.resolve_item_brands(items, brands).withColumn("purchase_month", utc_month_start("purchase_date"))
+        resolved = lb.resolve_with_lookups(items, barcode_lookup, partner_lookup).withColumn(
+            "purchase_month", utc_month_start("purchase_date")
+        )
         resolved.write.mode("overwrite").partitionBy("purchase_month").parquet(f"{items_table}/batch_id={batch_id}")
         months = [r["purchase_month"] for r in spark.read.parquet(f"{items_table}/batch_id={batch_id}").select("purchase_month").distinct().collect()]
         if not months:
