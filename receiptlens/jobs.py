@@ -104,7 +104,7 @@ def receipts_clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def items_purchased(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _published("items_purchased", models.items_purchased(receipt_documents(spark, source_dir, models.ITEM_SOURCE_FIELDS)))
+    return _published("items_purchased", models.items_from_documents(receipt_lines(spark, source_dir)))
 
 
 # ---- brand resolution and leaderboard ----------------------------------------

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from receiptlens.functions import (
     amount,
@@ -23,7 +23,7 @@ from receiptlens.functions import (
     strict_int,
 )
 from receiptlens.operators.projection import select_once
-from receiptlens.sources.exports import RECEIPT_FIELDS, text_schema
+from receiptlens.sources.exports import RECEIPT_FIELDS, is_document, text_schema
 
 # Item fields the models read from each element of rewardsReceiptItemList.
 ITEM_FIELDS = ("quantityPurchased", "itemPrice", "brandCode", "barcode", "rewardsProductPartnerId")
@@ -163,8 +163,9 @@ def checked_item(item: Column) -> Column:
 def items_purchased(raw_receipts: DataFrame, keep: Sequence[str] = (), with_position: bool = False) -> DataFrame:
     """One row per element of each receipt document's item list, repeats kept.
 
-    With ``with_position`` the 1-based ``item_index`` of the element is added
-    after ``keep``, so ``(keep..., item_index)`` identifies an item row.
+    ``raw_receipts`` holds the item list as JSON text (a raw table). With
+    ``with_position`` the 1-based ``item_index`` of the element is added after
+    ``keep``, so ``(keep..., item_index)`` identifies an item row.
     """
     header = with_item_list(
         raw_receipts,
@@ -173,6 +174,38 @@ def items_purchased(raw_receipts: DataFrame, keep: Sequence[str] = (), with_posi
         F.col("userId").alias("user_id"),
         epoch_millis_timestamp("purchaseDate").alias("purchase_date"),
     )
+    return explode_items(header, keep, with_position)
+
+
+def items_from_documents(lines: DataFrame, keep: Sequence[str] = (), with_position: bool = False) -> DataFrame:
+    """``items_purchased`` straight from export lines, parsing each document once.
+
+    The item list is parsed as typed JSON inside the document parse rather than
+    kept as text and parsed again. A list that is not an array of objects makes
+    the parser flag the document as corrupt, which fails the job as in
+    ``items_purchased``.
+    """
+    fields = [StructField(f, StringType()) for f in ITEM_SOURCE_FIELDS if f != "rewardsReceiptItemList"]
+    schema = StructType([*fields, StructField("rewardsReceiptItemList", ITEM_LIST_TYPE), StructField("_corrupt", StringType())])
+    parsed = F.from_json("doc", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    docs = lines.filter(is_document("doc")).select(*keep, parsed.alias("_d"))
+    message = F.concat(F.lit("rewardsReceiptItemList is not a JSON array of objects in: "), F.left(F.col("_d._corrupt"), F.lit(200)))
+    items = F.when(F.col("_d._corrupt").isNotNull(), F.raise_error(message).cast(ITEM_LIST_TYPE)).otherwise(
+        F.col("_d.rewardsReceiptItemList")
+    )
+    header = select_once(
+        docs,
+        *keep,
+        object_id(F.col("_d._id")).alias("receipt_id"),
+        F.col("_d.userId").alias("user_id"),
+        epoch_millis_timestamp(F.col("_d.purchaseDate")).alias("purchase_date"),
+        items.alias("_items"),
+    )
+    return explode_items(header, keep, with_position)
+
+
+def explode_items(header: DataFrame, keep: Sequence[str], with_position: bool) -> DataFrame:
+    """Receipt rows with a parsed ``_items`` list to one typed row per element."""
     # The outer form plus a position filter drops absent and empty lists just as
     # posexplode does, but keeps the optimizer from inferring a size filter that
     # it would push below the parse and so evaluate the JSON parse twice.
@@ -196,7 +229,6 @@ def items_purchased(raw_receipts: DataFrame, keep: Sequence[str] = (), with_posi
         item["rewardsProductPartnerId"].alias("rewards_product_partner_id"),
     )
 
-
 def _oid_sql(c: str) -> str:
     return f"CASE WHEN json_valid({c}) THEN json_extract_string({c}, '$.\"$oid\"') END"
 

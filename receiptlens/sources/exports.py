@@ -67,19 +67,26 @@ def read_export_lines(spark: SparkSession, source_dir: str, table: str) -> DataF
     return spark.read.schema(LINE_SCHEMA).parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Lines spread over every core when the scan yields fewer splits than cores.
+# Lines one task parses before spreading them over more tasks pays for the
+# extra shuffle; below this a small table is parsed where it was read.
+MIN_LINES_PER_SPLIT = 10_000
+
+
+def spread_lines(lines: DataFrame, min_lines_per_split: int = MIN_LINES_PER_SPLIT) -> DataFrame:
+    """Lines spread over every core when a few large splits would leave cores idle.
 
     JSON parsing is the costly step and runs once per input split. A few
     large files can arrive as fewer splits than the cluster has cores; then a
     round-robin repartition lets every core parse. A large input already has
-    many more splits than cores and is left as it is, so no shuffle of raw
-    text happens at scale.
+    many more splits than cores and is left as it is (the row count is not
+    even taken), so no shuffle of raw text happens at scale; a small table is
+    left as it is too.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    splits = lines.rdd.getNumPartitions()
+    if splits >= cores or lines.count() <= splits * min_lines_per_split:
+        return lines
+    return lines.repartition(cores)
 
 
 def text_schema(fields: Sequence[str]) -> StructType:

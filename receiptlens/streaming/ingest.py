@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from receiptlens.plans.models import ITEMS_PURCHASED_COLUMNS, RECEIPTS_CLEAN_COLUMNS, items_purchased, models_sql, receipts_clean
+from receiptlens.plans.models import ITEMS_PURCHASED_COLUMNS, RECEIPTS_CLEAN_COLUMNS, items_from_documents, models_sql, receipts_clean
 from receiptlens.sources.exports import RECEIPT_FIELDS, land_raw, quarantine
 from receiptlens.streaming.sources import run_to_end
 
@@ -41,7 +41,7 @@ def flatten_items(lines_stream: DataFrame, table: str, checkpoint: str, availabl
     """Start the stream: item rows keyed by ``(src_file, line_no, item_index)`` to ``table``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        items = items_purchased(land_raw(batch, RECEIPT_FIELDS), keep=LINE_KEY, with_position=True)
+        items = items_from_documents(batch, keep=LINE_KEY, with_position=True)
         items.write.mode("overwrite").parquet(_batch_path(table, batch_id))
 
     writer = lines_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

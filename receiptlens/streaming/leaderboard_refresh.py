@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from receiptlens.functions import utc_month_start
 from receiptlens.plans import leaderboard as lb
-from receiptlens.plans.models import items_purchased
+from receiptlens.plans.models import items_from_documents
 from receiptlens.session import ensure_checkpoint_dir
-from receiptlens.sources.exports import RECEIPT_FIELDS, land_raw
 from receiptlens.streaming.sources import run_to_end
 
 LINE_KEY = ("src_file", "line_no")
@@ -36,7 +35,7 @@ def refresh_leaderboard(lines_stream: DataFrame, brands: DataFrame, items_table:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        items = items_purchased(land_raw(batch, RECEIPT_FIELDS), keep=LINE_KEY, with_position=True)
+        items = items_from_documents(batch, keep=LINE_KEY, with_position=True)
         resolved = lb.resolve_with_lookups(items, barcode_lookup, partner_lookup).withColumn(
             "purchase_month", utc_month_start("purchase_date")
         )

@@ -24,7 +24,7 @@ def test_no_python_evaluation(spark, data_dir, name):
 def test_one_generate_and_one_parse_for_items(spark, data_dir):
     text = plan_text(jobs.items_purchased(spark, f"{data_dir}/sf0.001"))
     assert text.count("posexplode") == 1
-    assert text.count("from_json(ArrayType") == 1
+    assert text.count("from_json(") == 1
 
 
 def test_leaderboard_plans_a_top_k(spark, data_dir):
