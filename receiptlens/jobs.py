@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from receiptlens.plans import audit, diagnostics, latest, models, refresh
+from receiptlens.plans import activity, audit, diagnostics, latest, models, refresh
 from receiptlens.plans import leaderboard as lb
 from receiptlens.session import job_dir, new_run_dir
 from receiptlens.sources import exports
@@ -156,6 +156,11 @@ def top_brands_by_month_corrected(spark: SparkSession, source_dir: str) -> DataF
     return lb.leaderboard(items_purchased(spark, source_dir), brands_clean(spark, source_dir), corrected=True)
 
 
+def brand_month_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each resolved brand's share of its month's item spend and receipts."""
+    return lb.brand_month_share(resolve_item_brands(spark, source_dir))
+
+
 def brand_resolution_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     return lb.resolution_paths(resolve_item_brands(spark, source_dir))
 
@@ -322,6 +327,11 @@ def items_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest.items_latest(_raw_receipts_landed(spark, source_dir))
 
 
+def user_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipts and spend per user and purchase month, latest receipt versions only."""
+    return activity.user_monthly_activity(receipts_latest(spark, source_dir))
+
+
 def top_brands_latest_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     return lb.leaderboard(items_latest(spark, source_dir), brands_clean(spark, source_dir))
 

@@ -10,7 +10,7 @@ and ranked four ways; the top five of each ranking form the leaderboard.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from receiptlens.functions import utc_month_start
@@ -102,6 +102,49 @@ def brand_metrics_by_month(resolved: DataFrame) -> DataFrame:
     )
 
 
+def brand_month_share(resolved: DataFrame) -> DataFrame:
+    """Each resolved brand's share of its month's item spend and receipts.
+
+    The unmatched bucket is a brand here, so the spend shares of a month sum to
+    1 and show how much of the month the leaderboard's matched brands cover.
+    A receipt naming several brands counts toward each, so receipt shares need
+    not sum to 1. One ``rollup`` pass yields brand rows and month rows
+    together (the grouping id tells a month row from a NULL month); a window
+    per month hands each brand row its month's totals, so the items are read
+    once and nothing is joined.
+    """
+    levels = (
+        resolved.rollup(utc_month_start("purchase_date").alias("purchase_month"), F.col("resolved_brand_code").alias("brand_code"))
+        .agg(
+            F.sum("item_price").cast("decimal(38,4)").alias("total_spend"),
+            F.count_distinct("receipt_id").cast("bigint").alias("receipts_scanned"),
+            F.grouping_id().alias("_level"),
+        )
+        .filter(F.col("_level") < 3)
+    )
+    month = Window.partitionBy("purchase_month")
+    with_totals = levels.select(
+        "*",
+        F.max(F.when(F.col("_level") == 1, F.col("total_spend"))).over(month).alias("_month_spend"),
+        F.max(F.when(F.col("_level") == 1, F.col("receipts_scanned"))).over(month).alias("_month_receipts"),
+    )
+    spend, month_spend = F.col("total_spend"), F.col("_month_spend")
+    return with_totals.filter(F.col("_level") == 0).select(
+        "purchase_month",
+        "brand_code",
+        "total_spend",
+        F.when(month_spend != 0, exact_ratio(spend, month_spend)).alias("spend_share"),
+        "receipts_scanned",
+        F.when(F.col("_month_receipts") > 0, F.col("receipts_scanned") / F.col("_month_receipts")).alias("receipt_share"),
+    )
+
+
+def exact_ratio(numerator: Column, denominator: Column, scale: int = PRICE_SCALE) -> Column:
+    """``numerator / denominator`` of two decimals as the double nearest the exact quotient."""
+    factor = F.lit(10**scale)
+    return (numerator * factor).cast("bigint").cast("double") / (denominator * factor).cast("bigint").cast("double")
+
+
 def matched(metrics: DataFrame) -> DataFrame:
     return metrics.filter(F.col("brand_code") != F.lit(UNMATCHED))
 
@@ -293,3 +336,21 @@ latest_items AS (
   SELECT i.* FROM items_purchased i
   JOIN (SELECT src_file, line_no FROM receipt_versions WHERE version_rank = 1) USING (src_file, line_no))""",
 )
+
+BRAND_MONTH_SHARE_SQL = resolution_sql(
+    """,
+per_brand AS (
+  SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS purchase_month, resolved_brand_code AS brand_code,
+         CAST(sum(item_price) AS DECIMAL(38,4)) AS total_spend, count(DISTINCT receipt_id) AS receipts_scanned
+  FROM resolved GROUP BY 1, 2),
+per_month AS (
+  SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS purchase_month,
+         CAST(sum(item_price) AS DECIMAL(38,4)) AS month_spend, count(DISTINCT receipt_id) AS month_receipts
+  FROM resolved GROUP BY 1)
+SELECT b.purchase_month, b.brand_code, b.total_spend,
+       CASE WHEN m.month_spend <> 0 THEN CAST(CAST(b.total_spend * 10000 AS BIGINT) AS DOUBLE)
+                                         / CAST(CAST(m.month_spend * 10000 AS BIGINT) AS DOUBLE) END AS spend_share,
+       CAST(b.receipts_scanned AS BIGINT) AS receipts_scanned,
+       CASE WHEN m.month_receipts > 0 THEN CAST(b.receipts_scanned AS DOUBLE) / CAST(m.month_receipts AS DOUBLE) END AS receipt_share
+FROM per_brand b JOIN per_month m ON b.purchase_month IS NOT DISTINCT FROM m.purchase_month"""
+)
