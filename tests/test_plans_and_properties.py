@@ -94,3 +94,15 @@ def test_lookup_broadcast_only_when_counted_small(spark, data_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sorted((r.v, r.code) for r in small.collect()) == [(1, "X"), (2, None), (3, None)]
+
+
+def test_brand_spend_shares_sum_to_one_per_month(spark, data_dir):
+    shares = jobs.brand_month_share(spark, f"{data_dir}/sf0.01")
+    per_month = shares.groupBy("purchase_month").agg(F.sum("spend_share").alias("s")).collect()
+    assert per_month and all(r.s is None or abs(r.s - 1.0) < 1e-9 for r in per_month)
+
+
+def test_user_activity_counts_each_latest_receipt_once(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    total = jobs.user_monthly_activity(spark, folder).agg(F.sum("n_receipts")).first()[0]
+    assert total == jobs.receipts_latest(spark, folder).count()
