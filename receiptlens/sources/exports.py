@@ -174,10 +174,6 @@ def export_file_health(entity_lines: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _guarded(json_text: str, path: str) -> str:
-    return f"CASE WHEN json_valid({json_text}) THEN json_extract_string({json_text}, '{path}') END"
-
-
 def _document_lines_sql(name: str, table: str) -> str:
     return (
         f"{name} AS (SELECT src_file, line_no, received_at, doc FROM {table} "
