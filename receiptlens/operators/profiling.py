@@ -14,16 +14,6 @@ def count_where(df: DataFrame, predicate: Column | None = None, name: str = "n")
     return df.agg(n.cast("bigint").alias(name))
 
 
-def count_many(df: DataFrame, predicates: dict[str, Column | None]) -> DataFrame:
-    """One row with one count column per named predicate, in a single pass."""
-    return df.agg(
-        *[
-            (F.count(F.lit(1)) if p is None else F.count_if(F.coalesce(p, F.lit(False)))).cast("bigint").alias(name)
-            for name, p in predicates.items()
-        ]
-    )
-
-
 def distinct_count(df: DataFrame, col: str, name: str = "n") -> DataFrame:
     """One row: exact number of distinct non-null values of ``col``."""
     return df.agg(F.count_distinct(col).cast("bigint").alias(name))

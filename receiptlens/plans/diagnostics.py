@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from receiptlens.functions import amount, hours_between, strict_int, utc_month_start, whole_hours_between
-from receiptlens.operators.components import connected_components
+from receiptlens.operators.components import HOT_KEY_EDGES, connected_components
 from receiptlens.operators.projection import select_once
 from receiptlens.plans.models import USERS_CLEAN_COLUMNS, checked_item, models_sql, with_item_list, receipt_columns, with_cpg_id
 
@@ -88,11 +88,11 @@ def shared_brand_keys(brands: DataFrame) -> DataFrame:
     )
 
 
-def brand_key_clusters(brands: DataFrame) -> DataFrame:
+def brand_key_clusters(brands: DataFrame, hot_key_edges: int = HOT_KEY_EDGES) -> DataFrame:
     """Brand ids grouped into clusters linked by a shared barcode or manufacturer id."""
     with_id = brands.filter(F.col("_id").isNotNull())
     links = _brand_keys(with_id).select(F.col("_id").alias("node"), F.struct("key_type", "key_value").alias("key"))
-    labels = connected_components(with_id.select(F.col("_id").alias("node")), links)
+    labels = connected_components(with_id.select(F.col("_id").alias("node")), links, hot_key_edges=hot_key_edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("_id"), F.col("label").alias("cluster_id"), "cluster_size")
 

@@ -5,11 +5,11 @@ import math
 import pytest
 
 from receiptlens import jobs
-from receiptlens.plans import leaderboard, models
+from receiptlens.plans import diagnostics, leaderboard, models
 
 
-@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
-def test_brand_clusters_match_union_find(spark, data_dir, table_set):
+@pytest.mark.parametrize("table_set,hot_key_edges", [("sf0.01", None), ("odd", None), ("sf0.01", 3)])
+def test_brand_clusters_match_union_find(spark, data_dir, table_set, hot_key_edges):
     folder = f"{data_dir}/{table_set}"
     brands = models.with_cpg_id(jobs.brands_clean(spark, folder)).select("_id", "barcode", "cpg_id").collect()
     parent = {}
@@ -36,7 +36,12 @@ def test_brand_clusters_match_union_find(spark, data_dir, table_set):
     for node in parent:
         members.setdefault(find(node), []).append(node)
     expected = {n: (min(ms), len(ms)) for ms in members.values() for n in ms}
-    got = {r["_id"]: (r.cluster_id, r.cluster_size) for r in jobs.brand_key_clusters(spark, folder).collect()}
+    if hot_key_edges is None:
+        clusters = jobs.brand_key_clusters(spark, folder)
+    else:
+        # A tiny threshold makes the shared keys hot, so the salted join path runs.
+        clusters = diagnostics.brand_key_clusters(jobs.brands_clean(spark, folder), hot_key_edges=hot_key_edges)
+    got = {r["_id"]: (r.cluster_id, r.cluster_size) for r in clusters.collect()}
     assert got == expected
 
 
