@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from receiptlens.functions import utc_month_start
 from receiptlens.operators.lookups import left_join_unique, unique_key_lookup
-from receiptlens.operators.ranking import descending, number_rows, pivot_ranks
+from receiptlens.operators.ranking import descending, number_rows, number_rows_by_range, pivot_ranks
 from receiptlens.plans.models import models_sql, with_cpg_id
 
 UNMATCHED = "no matching brand"
@@ -149,15 +149,26 @@ def matched(metrics: DataFrame) -> DataFrame:
     return metrics.filter(F.col("brand_code") != F.lit(UNMATCHED))
 
 
-def rank_brands(metrics: DataFrame, label: str, score: str, nulls_first: bool = True) -> DataFrame:
+# Matched brand-months above which a full ranking is numbered by range
+# partitioning instead of one window task per month.
+RANGE_RANKING_ROWS = 5_000_000
+
+
+def rank_brands(
+    metrics: DataFrame, label: str, score: str, nulls_first: bool = True, range_ranking_rows: int | None = RANGE_RANKING_ROWS
+) -> DataFrame:
     """Matched brands numbered within each purchase month by ``score`` descending,
     ties by brand code in code-point order, labelled ``label``. All rows kept.
+
+    A window numbers each month in one task. When there are more than
+    ``range_ranking_rows`` matched brand-months (counted first; None always
+    uses the window), the numbering spreads each month over many tasks.
     """
-    return number_rows(
-        matched(metrics).withColumn("metric", F.lit(label)),
-        ["purchase_month"],
-        [descending(score, nulls_first), F.col("brand_code").asc()],
-    ).select(*RANKED_COLUMNS)
+    rows = matched(metrics).withColumn("metric", F.lit(label))
+    order = [descending(score, nulls_first), F.col("brand_code").asc()]
+    if range_ranking_rows is not None and rows.limit(range_ranking_rows + 1).count() > range_ranking_rows:
+        return number_rows_by_range(rows, "purchase_month", order).select(*RANKED_COLUMNS)
+    return number_rows(rows, ["purchase_month"], order).select(*RANKED_COLUMNS)
 
 
 def metric_orders(items_metric: str = "total_spend") -> dict[str, str]:

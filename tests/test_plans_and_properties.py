@@ -106,3 +106,13 @@ def test_user_activity_counts_each_latest_receipt_once(spark, data_dir):
     folder = f"{data_dir}/odd"
     total = jobs.user_monthly_activity(spark, folder).agg(F.sum("n_receipts")).first()[0]
     assert total == jobs.receipts_latest(spark, folder).count()
+
+
+@pytest.mark.parametrize("score", ["receipts_scanned", "avg_spend", "total_spend"])
+def test_range_numbering_equals_window(spark, data_dir, score):
+    from receiptlens.plans import leaderboard as lb
+
+    metrics = jobs.brand_metrics_by_month(spark, f"{data_dir}/sf0.01")
+    by_window = lb.rank_brands(metrics, "m", score, range_ranking_rows=None)
+    by_range = lb.rank_brands(metrics, "m", score, range_ranking_rows=1)
+    assert sorted(map(repr, by_range.collect())) == sorted(map(repr, by_window.collect()))
