@@ -315,12 +315,24 @@ def _raw_receipts_landed(spark: SparkSession, source_dir: str, fields=exports.RE
 
 
 def receipts_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return latest.receipts_latest(_raw_receipts_landed(spark, source_dir, models.RECEIPT_HEADER_FIELDS))
+    """Merge every receipt document into the latest-receipts table by receipt id and return it.
+
+    The merge keeps the newest version per id and is idempotent: running the
+    job again over lines already merged leaves the table as it was.
+    """
+    typed = models.receipts_clean(_raw_receipts_landed(spark, source_dir, models.RECEIPT_HEADER_FIELDS), keep=latest.LANDING_ORDER)
+    table = f"{job_dir(spark, 'receipts_latest', source_dir + typed.schema.simpleString())}/receipts_latest"
+    upsert.merge_latest(typed, table, "receipt_id", "modify_date", models.RECEIPTS_CLEAN_COLUMNS)
+    return _published("receipts_latest", spark.read.parquet(table).select(*models.RECEIPTS_CLEAN_COLUMNS))
 
 
 def users_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge every user document into the latest-users table by user id and return it."""
     raw = exports.parse_documents(user_lines(spark, source_dir), exports.USER_FIELDS, keep=latest.LANDING_ORDER)
-    return latest.users_latest(raw)
+    typed = models.users_clean(raw, keep=latest.LANDING_ORDER)
+    table = f"{job_dir(spark, 'users_latest', source_dir + typed.schema.simpleString())}/users_latest"
+    upsert.merge_latest(typed, table, "user_id", "last_login", models.USERS_CLEAN_COLUMNS)
+    return _published("users_latest", spark.read.parquet(table).select(*models.USERS_CLEAN_COLUMNS))
 
 
 def items_latest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,7 +40,9 @@ def job_dir(spark: SparkSession, name: str, source: str) -> str:
     """The folder where job ``name`` keeps the tables it builds from ``source``.
 
     The same job over the same source always uses the same folder, so a rerun
-    replaces its tables instead of adding another copy.
+    replaces (or, for merged tables, re-merges into) its tables instead of
+    adding another copy. ``source`` may carry more than a path, such as a
+    schema, to keep tables of different shapes apart.
     """
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return f"{shared_work_dir(spark)}/{name}/{digest}"
