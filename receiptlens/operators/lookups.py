@@ -13,20 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def unique_key_lookup(dim: DataFrame, key: str, value: str) -> DataFrame:
+def unique_key_lookup(dim: DataFrame, key: str | Sequence[str], value: str) -> DataFrame:
     """``(key, value)`` for every non-null ``key`` found on exactly one row of ``dim``.
 
     Rows are counted before anything is dropped, so a key repeated on rows that
     agree, or whose value is NULL, is still refused. The value of a kept key is
     that one row's value and may be NULL. The partial aggregate collapses hot
     keys map-side, so a key on a third of all rows costs one row per task.
+    With several key columns, the last is the key value and the others name
+    its kind, so lookups on several kinds of key come out of one pass.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     return (
-        dim.filter(F.col(key).isNotNull())
-        .groupBy(key)
+        dim.filter(F.col(keys[-1]).isNotNull())
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"), F.max(value).alias(value))
         .filter(F.col("_rows") == 1)
-        .select(key, value)
+        .select(*keys, value)
     )
 
 
@@ -49,6 +52,8 @@ def left_join_unique(
     values: Sequence[tuple[str, str]],
     null_spread: int = 64,
     max_broadcast_rows: int | None = MAX_BROADCAST_ROWS,
+    broadcast: bool | None = None,
+    kind: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Left join ``fact`` to a lookup with at most one row per key.
 
@@ -60,16 +65,30 @@ def left_join_unique(
     ``null_spread`` values, so they scatter across tasks and still match
     nothing.
 
+    ``kind=(lookup column, value)`` joins against only the lookup rows of that
+    kind, as part of the key, so one lookup holding several kinds of key
+    serves several joins.
+
     The lookup is broadcast only after counting that it holds at most
     ``max_broadcast_rows`` rows (None skips the count and leaves the choice to
-    the optimizer); a larger lookup takes the shuffled join.
+    the optimizer); a larger lookup takes the shuffled join. A caller that has
+    already counted passes ``broadcast`` instead.
     """
     fact_salt = F.when(F.col(fact_key).isNull(), F.pmod(F.xxhash64(*fact.columns), F.lit(null_spread))).otherwise(F.lit(0))
-    keyed_fact = fact.withColumn("_jk", F.struct(F.col(fact_key).alias("k"), fact_salt.cast("int").alias("s")))
+    kind_col, kind_value = kind if kind else (None, None)
+    fact_kind = [F.lit(kind_value).alias("t")] if kind else []
+    lookup_kind = [F.col(kind_col).alias("t")] if kind else []
+    keyed_fact = fact.withColumn("_jk", F.struct(*fact_kind, F.col(fact_key).alias("k"), fact_salt.cast("int").alias("s")))
+    sources = list(dict.fromkeys(src for src, _ in values))
     keyed_lookup = lookup.select(
-        F.struct(F.col(lookup_key).alias("k"), F.lit(0).alias("s")).alias("_jk"),
-        *[F.col(src).alias(dst) for src, dst in values],
+        F.struct(*lookup_kind, F.col(lookup_key).alias("k"), F.lit(0).alias("s")).alias("_jk"),
+        *[F.col(src).alias(f"_lookup_{src}") for src in sources],
     )
-    if max_broadcast_rows is not None and small_enough_to_broadcast(lookup, max_broadcast_rows):
+    if broadcast is None:
+        broadcast = max_broadcast_rows is not None and small_enough_to_broadcast(lookup, max_broadcast_rows)
+    if broadcast:
         keyed_lookup = F.broadcast(keyed_lookup)
-    return keyed_fact.join(keyed_lookup, on="_jk", how="left").drop("_jk")
+    joined = keyed_fact.join(keyed_lookup, on="_jk", how="left")
+    return joined.select(
+        *fact.columns, *[F.col(f"_lookup_{src}").alias(dst) for src, dst in values]
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from receiptlens.functions import utc_month_start
-from receiptlens.operators.lookups import left_join_unique, unique_key_lookup
+from receiptlens.operators.lookups import left_join_unique, small_enough_to_broadcast, unique_key_lookup
 from receiptlens.operators.ranking import descending, number_rows, number_rows_by_range, pivot_ranks
 from receiptlens.plans.models import models_sql, with_cpg_id
 
@@ -33,14 +33,34 @@ LEADERBOARD_COLUMNS = ("purchase_month", "metric", *[f"rank_{i}_brand" for i in
 PRICE_SCALE = 4
 
 
+def brand_key_lookups(brands: DataFrame) -> DataFrame:
+    """``(kind, key, brand_code)`` for barcodes (kind ``barcode``) and manufacturer
+    ids (kind ``cpg_id``) found on exactly one brand row, in one pass over brands.
+    """
+    keys = F.array(
+        F.struct(F.lit("barcode").alias("kind"), F.col("barcode").alias("key"), F.col("brand_code")),
+        F.struct(F.lit("cpg_id").alias("kind"), F.col("cpg_id").alias("key"), F.col("brand_code")),
+    )
+    keyed = with_cpg_id(brands).select(F.explode(keys).alias("_k")).select("_k.*")
+    return unique_key_lookup(keyed, ["kind", "key"], "brand_code")
+
+
+def _barcode_part(lookups: DataFrame) -> DataFrame:
+    return lookups.filter(F.col("kind") == "barcode").select(F.col("key").alias("barcode"), "brand_code")
+
+
+def _partner_part(lookups: DataFrame) -> DataFrame:
+    return lookups.filter(F.col("kind") == "cpg_id").select("brand_code", F.col("key").alias("cpg_id"))
+
+
 def unique_barcode_lookup(brands: DataFrame) -> DataFrame:
     """``(barcode, brand_code)`` for barcodes on exactly one brand row."""
-    return unique_key_lookup(brands, "barcode", "brand_code").select("barcode", "brand_code")
+    return _barcode_part(brand_key_lookups(brands))
 
 
 def unique_partner_lookup(brands: DataFrame) -> DataFrame:
     """``(brand_code, cpg_id)`` for manufacturer ids on exactly one brand row."""
-    return unique_key_lookup(with_cpg_id(brands), "cpg_id", "brand_code").select("brand_code", "cpg_id")
+    return _partner_part(brand_key_lookups(brands))
 
 
 def resolve_item_brands(items: DataFrame, brands: DataFrame) -> DataFrame:
@@ -49,17 +69,34 @@ def resolve_item_brands(items: DataFrame, brands: DataFrame) -> DataFrame:
 
     Keys match as exact text and NULL never matches. A lookup match whose code
     is NULL falls through to the next key; an empty-string code is a value.
+    Both lookups are one keyed aggregate over the brands, and one count of it
+    decides whether both joins broadcast it.
     """
-    return resolve_with_lookups(items, unique_barcode_lookup(brands), unique_partner_lookup(brands))
+    lookups = brand_key_lookups(brands)
+    broadcast = small_enough_to_broadcast(lookups)
+    by_barcode = left_join_unique(
+        items, "barcode", lookups, "key", [("brand_code", "b1_brand_code")], broadcast=broadcast, kind=("kind", "barcode")
+    )
+    by_partner = left_join_unique(
+        by_barcode, "rewards_product_partner_id", lookups, "key", [("brand_code", "b2_brand_code")], broadcast=broadcast, kind=("kind", "cpg_id")
+    )
+    return with_resolved_code(by_partner)
 
 
-def resolve_with_lookups(items: DataFrame, barcode_lookup: DataFrame, partner_lookup: DataFrame) -> DataFrame:
+def with_resolved_code(items: DataFrame) -> DataFrame:
+    """Adds ``resolved_brand_code``: own code, else barcode brand, else partner brand, else unmatched."""
+    return items.withColumn("resolved_brand_code", F.coalesce("brand_code", "b1_brand_code", "b2_brand_code", F.lit(UNMATCHED)))
+
+
+def resolve_with_lookups(
+    items: DataFrame, barcode_lookup: DataFrame, partner_lookup: DataFrame, broadcast: bool | None = None
+) -> DataFrame:
     """``resolve_item_brands`` with lookups built beforehand (for example once per stream)."""
-    by_barcode = left_join_unique(items, "barcode", barcode_lookup, "barcode", [("brand_code", "b1_brand_code")])
-    by_partner = left_join_unique(by_barcode, "rewards_product_partner_id", partner_lookup, "cpg_id", [("brand_code", "b2_brand_code")])
-    return by_partner.withColumn(
-        "resolved_brand_code", F.coalesce("brand_code", "b1_brand_code", "b2_brand_code", F.lit(UNMATCHED))
+    by_barcode = left_join_unique(items, "barcode", barcode_lookup, "barcode", [("brand_code", "b1_brand_code")], broadcast=broadcast)
+    by_partner = left_join_unique(
+        by_barcode, "rewards_product_partner_id", partner_lookup, "cpg_id", [("brand_code", "b2_brand_code")], broadcast=broadcast
     )
+    return with_resolved_code(by_partner)
 
 
 def exact_mean(total: Column, count: Column, scale: int = PRICE_SCALE) -> Column:
