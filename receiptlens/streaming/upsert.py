@@ -43,11 +43,13 @@ def merge_latest(batch_rows: DataFrame, table: str, key: str, version: str, payl
     if not touched:
         return
     current = read_table_or_none(spark, table)
-    merged_input = incoming
-    if current is not None:
+    if current is None:
+        # First write: the batch's own latest rows are the table.
+        merged = incoming
+    else:
         merged_input = incoming.unionByName(current.filter(F.col("bucket").isin(touched)).select(*columns, "bucket"))
-    merged = latest_per_key(merged_input.drop("bucket"), key, order, payload).select(*columns).withColumn("bucket", _bucket(key, buckets))
-    merged = merged.checkpoint()
+        merged = latest_per_key(merged_input.drop("bucket"), key, order, payload).select(*columns).withColumn("bucket", _bucket(key, buckets))
+        merged = merged.checkpoint()
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
 
