@@ -116,3 +116,15 @@ def test_range_numbering_equals_window(spark, data_dir, score):
     by_window = lb.rank_brands(metrics, "m", score, range_ranking_rows=None)
     by_range = lb.rank_brands(metrics, "m", score, range_ranking_rows=1)
     assert sorted(map(repr, by_range.collect())) == sorted(map(repr, by_window.collect()))
+
+
+@pytest.mark.parametrize(
+    "name,parses",
+    # receipt_item_mismatches parses the document and then its item list: two distinct parses.
+    [("late_receipt_lines", 1), ("receipts_scan_lag", 1), ("receipt_item_mismatches", 2)],
+)
+def test_filters_on_parsed_fields_do_not_repeat_the_parse(spark, data_dir, name, parses):
+    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    final_plan = plan_text(df).split("== Initial Plan ==")[0]
+    assert final_plan.count("from_json(") == parses
