@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptlens.llm import mixing, packing, simhash, spotsigs, token_store, url_rules
+from receiptlens.llm import mixing, packing, repeated_passages, simhash, spotsigs, token_store, url_rules
 from receiptlens.session import new_run_dir
 
 # Sites that are allowed or blocked by name; the longest rule that fits decides.
@@ -45,6 +45,12 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixing.mix(_documents(spark, source_dir)).drop("source")
 
 
+def repeated_passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What stays of every document once passages of 400 bytes that occur twice are gone."""
+    cut = repeated_passages.remove_repeated_passages(_documents(spark, source_dir).select("doc_id", "text"), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allow or block every crawled page by its URL."""
     pages = spark.read.parquet(f"{source_dir.rstrip('/')}/pages.parquet").select("page_id", "url")
