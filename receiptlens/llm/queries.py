@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptlens.llm import mixing, packing, repeated_passages, simhash, spotsigs, token_store, url_rules
+from receiptlens.llm import (
+    language_model,
+    mixing,
+    packing,
+    repeated_passages,
+    repetition,
+    simhash,
+    spotsigs,
+    token_store,
+    toxicity,
+    url_rules,
+)
 from receiptlens.session import new_run_dir
 
 # Sites that are allowed or blocked by name; the longest rule that fits decides.
@@ -40,6 +51,36 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return packing.pack_documents(_documents(spark, source_dir), word_tokenizer(), with_ids=False)
 
 
+def _hash_remainder(divisor: int) -> Column:
+    """A fixed split of documents for learning and testing: the id's CRC-32, by remainder."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def toxicity_model(documents: DataFrame, source_dir: str) -> toxicity.ToxicityModel:
+    """Learn from the labelled ones of ``documents`` outside the held-out quarter."""
+    labels = documents.sparkSession.read.parquet(f"{source_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
+    return toxicity.train(documents, labels.filter(_hash_remainder(4) != 2))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How toxic every document is, and which documents no label was learnt from."""
+    documents = _documents(spark, source_dir)
+    scores = toxicity.score_toxicity(documents, toxicity_model(documents, source_dir))
+    return scores.select("doc_id", (_hash_remainder(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def repetition_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repetition counts of every document and whether to keep it."""
+    return repetition.judge_repetition(_documents(spark, source_dir))
+
+
+def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-likelihood of every document under a model of six sevenths of them."""
+    documents = _documents(spark, source_dir)
+    scores = language_model.score_texts(documents, documents.filter(_hash_remainder(7) != 2))
+    return scores.withColumn("held_out", _hash_remainder(7) == 2)
+
+
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     return mixing.mix(_documents(spark, source_dir)).drop("source")

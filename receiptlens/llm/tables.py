@@ -33,6 +33,13 @@ def id_and_bytes(docs: DataFrame) -> DataFrame:
     )
 
 
+def some_texts(docs: DataFrame, ids: DataFrame, count: int) -> list[tuple]:
+    """``(text bytes, *other columns of ids)`` of at most ``count`` documents: those whose ``doc_id`` hashes lowest in ``ids``."""
+    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+    rows = id_and_bytes(docs).join(F.broadcast(chosen), "doc_id").drop("doc_id").limit(count).collect()
+    return [(bytes(text), *others) for text, *others in rows]
+
+
 def map_rows(df: DataFrame, rows: Callable[[Iterator[dict]], Iterator[dict]], schema: str, batch: int = 2000) -> DataFrame:
     """Run a generator over each partition's rows in Arrow batches.
 
