@@ -41,13 +41,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
     level = (
         F.sum("source_size").over(everything) * F.lit(float(total_share)) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))
     ) / F.sum("weight").over(onward)
-    shared = weighed.withColumn("level", level).withColumn("full", F.col("level") * F.col("weight") >= F.col("cap"))
-    settled = F.min(F.when(~F.col("full"), F.col("level"))).over(everything)
-    return shared.select(
-        "source",
-        "source_size",
-        F.when(F.col("full"), F.col("cap")).otherwise(settled * F.col("weight")).alias("target"),
-    )
+    # The first source in that order that its level does not fill gives the level of all after it.
+    reach = F.col("cap") / F.col("weight")
+    leveled = weighed.withColumn("level", level)
+    settled = F.min(F.when(F.col("level") < reach, F.struct(reach, "source", "level"))).over(everything)["level"]
+    return leveled.select("source", "source_size", F.least("cap", settled * F.col("weight")).alias("target"))
 
 
 def mix(

@@ -108,9 +108,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     rows each give a row. A row without ``doc_id`` gets the component of its
     fingerprint but links no others. Other columns are ignored.
     """
+    return group_fingerprints(stored(fingerprints(docs, shingle_words), "simhash-fingerprints"), max_distance)
+
+
+def group_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
+    """``(doc_id, fingerprint)`` with the least ``doc_id`` reachable over links as ``component_id``."""
     if max_distance not in range(4):
         raise ValueError("max_distance must be 0 to 3")
-    prints = stored(fingerprints(docs, shingle_words), "simhash-fingerprints")
     groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     known = groups.filter("first_id is not null")
     links = stored(_links(stored(_may_have_partner(known), "simhash-candidates"), max_distance), "simhash-links")

@@ -105,7 +105,7 @@ class WaveletMatrix:
         if token >> self.width:
             return 0
         first, last = self._range(token, start, self.size if stop is None else stop)
-        return last - first
+        return max(0, last - first)
 
     def find(self, token: int, which: int = 0) -> int:
         """Position of the ``which``-th (from 0) occurrence of an id, or -1."""
