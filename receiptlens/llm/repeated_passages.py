@@ -3,20 +3,23 @@
 A byte goes if some string of ``length`` bytes that covers it also starts
 anywhere else, in the same document or another.
 
-1. Anchors. Of all substrings of a third of the length inside a window, the
+1. Copies. Equal texts are compared once; of a text that occurs twice nothing
+   stays if it has the length.
+2. Anchors. Of all substrings of a third of the length inside a window, the
    one with the least hash is the window's anchor. Equal windows have equal
    anchors, so a window whose anchor occurs once in the corpus cannot repeat.
    About one position in 130 is an anchor; only their hashes are compared.
-2. Shards. Windows with a repeated anchor are gathered, some two million bytes
+3. Shards. Windows with a repeated anchor are gathered, some two million bytes
    a shard. The shard's suffix array and common prefixes tell which of its
    windows repeat within it.
-3. Merging. Each shard sends the sorted hashes of its distinct windows, cut
+4. Merging. Each shard sends the sorted hashes of its distinct windows, cut
    into ranges, so all shards' hashes of a range meet in one small task. What
    several shards have is found there by binary search, and each shard gets
    back one bit for each hash.
 
 A passage that very many documents share costs each shard one hash for each of
 its windows, however often it occurs, so no task grows with a group of copies.
+Texts travel only if they have something to compare or to cut.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -102,7 +105,7 @@ def _runs(flags: np.ndarray) -> np.ndarray:
 
 
 def _gather(found: DataFrame, length: int) -> DataFrame:
-    """Shards of the windows whose anchors repeat, from ``(doc, text_hash, text, repeated)``."""
+    """Shards of the windows whose anchors repeat, from ``(text_hash, text, repeated)``."""
 
     def run(rows: Iterator[dict]) -> Iterator[dict]:
         number = TaskContext.get().partitionId() << 32
@@ -126,12 +129,12 @@ def _gather(found: DataFrame, length: int) -> DataFrame:
                         yield shard()
                         texts, places, size, number = [], [], 0, number + 1
                     texts.append(own)
-                    places.append({"doc": row["doc"], "text_hash": row["text_hash"], "start": start + first, "windows": stop - first})
+                    places.append({"text_hash": row["text_hash"], "start": start + first, "windows": stop - first})
                     size += len(own)
         if texts:
             yield shard()
 
-    schema = "shard long, text binary, places array<struct<doc: long, text_hash: long, start: long, windows: long>>"
+    schema = "shard long, text binary, places array<struct<text_hash: long, start: long, windows: long>>"
     return map_rows(found, run, schema, batch=1)
 
 
@@ -151,20 +154,29 @@ def _repeats_within(text: np.ndarray, whole: np.ndarray, length: int) -> np.ndar
     return repeats & whole
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted hashes as steps, their bytes by weight: the high ones are zeros, which compress."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _sort_shards(shards: DataFrame, length: int, ranges: int) -> DataFrame:
-    """For each shard its own repeats (range -1) and its sorted window hashes by range."""
+    """For each shard its sorted window hashes by range and, in a negative range, its own repeats."""
 
     def run(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             text = np.frombuffer(row["text"], np.uint8)
             whole = _whole_windows(row["places"], length)
             own = np.packbits(_repeats_within(text, whole, length)).tobytes()
-            yield {"shard": row["shard"], "range": -1, "data": own}
+            yield {"shard": row["shard"], "range": -1 - row["shard"] % ranges, "data": own}
             keys = np.unique(window_hashes(text, length)[whole[: len(text) - length + 1]])
             place = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
             ends = np.searchsorted(place, np.arange(ranges + 1, dtype=np.uint64))
             for number in np.flatnonzero(np.diff(ends)).tolist():
-                yield {"shard": row["shard"], "range": number, "data": keys[ends[number] : ends[number + 1]].tobytes()}
+                yield {"shard": row["shard"], "range": number, "data": _packed(keys[ends[number] : ends[number + 1]])}
 
     return map_rows(shards.select("shard", "text", "places"), run, "shard long, range int, data binary", batch=64)
 
@@ -173,7 +185,9 @@ def _merge(sent: DataFrame) -> DataFrame:
     """For each shard and range one bit for each hash: whether another shard has it."""
 
     def run(group):
-        runs = [np.frombuffer(data, np.uint64) for data in group["data"]]
+        if group["range"].iloc[0] < 0:
+            return group.assign(hashes=0)
+        runs = [_unpacked(data) for data in group["data"]]
         every = np.sort(np.concatenate(runs))
         shared = np.append(every[1:][every[1:] == every[:-1]], np.uint64(2**64 - 1))
         bits = [np.packbits(shared[np.minimum(np.searchsorted(shared, keys), len(shared) - 1)] == keys).tobytes() for keys in runs]
@@ -183,17 +197,17 @@ def _merge(sent: DataFrame) -> DataFrame:
 
 
 def _spans(shards: DataFrame, answers: DataFrame, length: int) -> DataFrame:
-    """``(doc, text_hash, start, stop)`` of repeated runs, from each shard's own and merged repeats."""
+    """``(text_hash, start, stop)`` of repeated runs, from each shard's own and merged repeats."""
 
     def run(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             text = np.frombuffer(row["text"], np.uint8)
             whole = _whole_windows(row["places"], length)
-            answered = sorted(row["answers"], key=lambda answer: answer["range"])
-            repeats = np.unpackbits(np.frombuffer(answered[0]["data"], np.uint8), count=len(text)).view(bool)
+            own, *answered = sorted(row["answers"], key=lambda answer: answer["range"])
+            repeats = np.unpackbits(np.frombuffer(own["data"], np.uint8), count=len(text)).view(bool)
             hashes = window_hashes(text, length)
             keys = np.unique(hashes[whole[: len(hashes)]])
-            bits = [np.unpackbits(np.frombuffer(a["data"], np.uint8), count=a["hashes"]) for a in answered[1:]]
+            bits = [np.unpackbits(np.frombuffer(a["data"], np.uint8), count=a["hashes"]) for a in answered]
             shared = keys[np.concatenate(bits).view(bool)]
             if len(shared):
                 at = np.minimum(np.searchsorted(shared, hashes), len(shared) - 1)
@@ -202,53 +216,73 @@ def _spans(shards: DataFrame, answers: DataFrame, length: int) -> DataFrame:
             at = 0
             for place in row["places"]:
                 for first, last in _runs(repeats[at : at + place["windows"]]).tolist():
-                    begin = place["start"] + first
-                    stop = place["start"] + last + length - 1
-                    yield {"doc": place["doc"], "text_hash": place["text_hash"], "start": begin, "stop": stop}
+                    yield {"text_hash": place["text_hash"], "start": place["start"] + first, "stop": place["start"] + last + length - 1}
                 at += place["windows"] + length - 1
 
     gathered = answers.groupBy("shard").agg(F.collect_list(F.struct("range", "data", "hashes")).alias("answers"))
-    return map_rows(shards.join(gathered, "shard"), run, "doc long, text_hash long, start long, stop long")
+    return map_rows(shards.join(gathered, "shard"), run, "text_hash long, start long, stop long")
+
 
+def _may_be_among(docs: DataFrame, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parts ``docs`` by ``_text_hash``: those that may be among ``hashes``, and those that are not.
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Rows that repeat an id and its text share a key and, rightly, their spans."""
-    return docs.withColumns(
-        {
-            "_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)),
-            "_text_hash": F.xxhash64("text"),
-            "_bytes": F.coalesce(F.col("text").cast("binary"), F.lit(b"")),
-        }
+    One bit for each of 2**26 remainders, 8 MB at most, is sent to all tasks.
+    It only saves the join after it from moving texts that have no partner.
+    """
+
+    def place(column: str) -> Column:
+        return F.pmod(F.col(column), F.lit(1 << 26))
+
+    bits = hashes.groupBy(F.bitmap_bucket_number(place("text_hash")).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place("text_hash"))).alias("_bits")
     )
+    bits = stored(bits, "passage-texts")
+    at = F.bitmap_bit_position(place("_text_hash"))
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    known = F.coalesce(byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) > 0, F.lit(False))
+    marked = docs.withColumn("_bucket", F.bitmap_bucket_number(place("_text_hash"))).join(F.broadcast(bits), "_bucket", "left")
+    return marked.filter(known).select(docs.columns), marked.filter(~known).select(docs.columns)
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``(doc, text_hash, spans)``: the byte ranges to remove, for documents that have any."""
-    keyed = _keyed(docs).select(F.col("_doc").alias("doc"), F.col("_text_hash").alias("text_hash"), F.col("_bytes").alias("text"))
-    long_enough = keyed.filter(F.octet_length("text") >= length)
+    """``(text_hash, spans)``: the byte ranges to remove from texts with that ``xxhash64``, where there are any."""
+    texts = docs.select("doc_id", F.xxhash64("text").alias("_text_hash"), F.col("text").cast("binary").alias("text"))
+    texts = texts.filter(F.octet_length("text") >= length)
 
     def anchored(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            found = [anchors(text, length) for _, text in _pieces(row["text"], length)]
-            yield {"doc": row["doc"], "text_hash": row["text_hash"], "anchors": np.concatenate(found).view(np.int64).tolist()}
-
-    by_text = map_rows(long_enough, anchored, "doc long, text_hash long, anchors array<long>")
-    every = stored(by_text.select("doc", "text_hash", F.explode("anchors").alias("anchor")), "passage-anchors")
-    again = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("anchor")
-    repeated = (
-        every.join(again, "anchor")
-        .groupBy("doc", "text_hash")
-        .agg(F.collect_set("anchor").alias("repeated"))
+            found = np.concatenate([anchors(text, length) for _, text in _pieces(row["text"], length)])
+            found, times = np.unique(found.view(np.int64), return_counts=True)
+            size = len(row["text"])
+            yield {"doc_id": row["doc_id"], "text_hash": row["_text_hash"], "size": size, "once": found[times == 1].tolist(), "more": found[times > 1].tolist()}
+
+    schema = "doc_id long, text_hash long, size long, once array<long>, more array<long>"
+    every = stored(map_rows(texts, anchored, schema), "passage-anchors")
+    copies = stored(
+        every.groupBy("text_hash").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("doc_id"), F.max("size").alias("size")),
+        "passage-copies",
+    )
+    # An anchor matters if two different texts have it, or one text more than once.
+    single = every.select("text_hash", F.explode("once").alias("anchor"))
+    again = (
+        single.union(every.select("text_hash", F.explode("more")))
+        .groupBy("anchor")
+        .agg(F.min("text_hash").alias("least"), F.max("text_hash").alias("most"))
+        .filter("least != most")
+        .select("anchor")
     )
-    shards = stored(_gather(long_enough.join(repeated, ["doc", "text_hash"]), length), "passage-shards")
-    sent = stored(_sort_shards(shards, length, max(1, shards.count())), "passage-hashes")
-    own = sent.filter("range < 0").withColumn("hashes", F.lit(0))
-    answers = own.unionByName(_merge(sent.filter("range >= 0")))
-    return (
-        _spans(shards, answers, length)
-        .groupBy("doc", "text_hash")
-        .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    repeated = single.join(again, "anchor").union(every.select(F.explode("more"), "text_hash"))
+    repeated = stored(repeated.groupBy("text_hash").agg(F.collect_set("anchor").alias("repeated")), "passage-repeated")
+    chosen = repeated.join(copies.select("text_hash", F.col("doc_id").alias("_doc")), "text_hash")
+    compared = (
+        _may_be_among(texts, repeated)[0]
+        .join(chosen, (F.col("_text_hash") == F.col("text_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
+        .select("text_hash", "text", "repeated")
     )
+    shards = stored(_gather(compared, length), "passage-shards")
+    answers = _merge(_sort_shards(shards, length, max(1, shards.count())))
+    whole = copies.filter("copies > 1").select("text_hash", F.lit(0).cast("long").alias("start"), F.col("size").alias("stop"))
+    return _spans(shards, answers, length).union(whole).groupBy("text_hash").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -259,9 +293,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     nothing stays. Columns of ``docs`` with a result's name are replaced.
     """
     results = ["n_bytes", "n_removed", "n_spans", "kept"]
-    spans = repeated_spans(docs, length).select(F.col("doc").alias("_doc"), F.col("text_hash").alias("_text_hash"), F.col("spans").alias("_spans"))
+    spans = stored(repeated_spans(docs, length), "passage-spans")
     own = [column for column in docs.columns if column not in results]
-    joined = _keyed(docs).join(spans, ["_doc", "_text_hash"], "left").select(*own, "_bytes", "_spans")
+    hashed = docs.select(*own, F.xxhash64("text").alias("_text_hash"))
+    cut_texts, whole_texts = _may_be_among(hashed, spans)
+    joined = cut_texts.join(spans.withColumnsRenamed({"text_hash": "_text_hash", "spans": "_spans"}), "_text_hash", "left")
+    joined = joined.select(*own, "_spans").unionByName(whole_texts.select(*own), allowMissingColumns=True)
+    joined = joined.withColumn("_bytes", F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
     schema = StructType(
         [docs.schema[column] for column in own]
         + [StructField(name, BinaryType() if name == "kept" else LongType()) for name in results]
