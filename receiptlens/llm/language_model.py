@@ -197,6 +197,21 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return partly.groupBy("token").agg(F.sum("times").alias("times"))
 
 
+def frequent_tokens(counts: DataFrame, most: int) -> list[tuple[int, bytes]]:
+    """At most ``most`` of the most frequent tokens, in order: all above a count that few enough reach."""
+    size = F.floor(F.log2("times") * 8).cast("int")
+    kept, least = 0, None
+    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        kept += row["count"]
+        if kept > most:
+            break
+        least = row["size"]
+    if least is None:
+        return []
+    found = [(row.times, bytes(row.token)) for row in counts.filter(size >= least).toLocalIterator()]
+    return sorted(found, key=lambda pair: (-pair[0], pair[1]))
+
+
 def score_texts(docs: DataFrame, training: DataFrame, sample: int = 3000) -> DataFrame:
     """Score every text of ``docs``, learning from those of ``training``.
 
@@ -210,9 +225,8 @@ def score_texts(docs: DataFrame, training: DataFrame, sample: int = 3000) -> Dat
     """
     counts = stored(count_tokens(training), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.orderBy(F.desc("times"), "token").limit(FREQUENT).collect()
-    ends = next((row.times for row in frequent if bytes(row.token) == END), 0)
-    kept = [(END, ends)] + [(bytes(row.token), row.times) for row in frequent if bytes(row.token) != END]
+    frequent = {token: times for times, token in frequent_tokens(counts, FREQUENT)}
+    kept = [(END, frequent.pop(END, 0)), *frequent.items()]
     places = {token: place for place, (token, _) in enumerate(kept)}
     # One place more: -1 finds what holds for tokens that are joined later.
     logs = np.log10(np.array([times for _, times in kept] + [0], np.float64) + 1)
