@@ -45,17 +45,21 @@ def epoch_millis_timestamp(c: Column | str) -> Column:
     return F.timestamp_millis(json_field(c, "$date").cast("bigint"))
 
 
-def amount(c: Column | str, dtype: DecimalType = AMOUNT_TYPE) -> Column:
-    """Number or numeric text to a decimal, digits past the scale rounded half up.
+def _cast_or_fail(c: Column, dtype) -> Column:
+    """The cast value; text that does not cast fails the job, whatever the session's ANSI mode."""
+    value = c.try_cast(dtype)
+    failed = F.raise_error(F.concat(F.lit("not a number that fits: "), c.cast("string"))).cast(dtype)
+    return F.when(c.isNotNull() & value.isNull(), failed).otherwise(value)
 
-    Under ANSI mode non-numeric text fails the job instead of turning into NULL.
-    """
-    return _col(c).cast(dtype)
+
+def amount(c: Column | str, dtype: DecimalType = AMOUNT_TYPE) -> Column:
+    """Number or numeric text to a decimal, digits past the scale rounded half up; other text fails."""
+    return _cast_or_fail(_col(c), dtype)
 
 
 def strict_int(c: Column | str) -> Column:
-    """Integer or integer text to int; anything else fails under ANSI mode."""
-    return _col(c).cast("int")
+    """Integer or integer text to int; anything else fails."""
+    return _cast_or_fail(_col(c), "int")
 
 
 def strict_boolean(c: Column | str, what: str = "value") -> Column:

@@ -46,11 +46,17 @@ def entity_lines(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def _written(spark: SparkSession, name: str, df: DataFrame, source_dir: str) -> DataFrame:
     """Write ``df`` as table ``name`` (replacing the last one from this source), publish it and read it back."""
-    path = f"{job_dir(spark, name, source_dir)}/{name}"
+    path = f"{job_dir(spark, 'tables', source_dir)}/{name}"
     replace_table(df, path)
     return publish(spark, name, path)
 
 
+def _landed(spark: SparkSession, entity: str, lines: DataFrame, source_dir: str) -> DataFrame:
+    """Write an export's raw table and, beside it, its bad lines with file and line number."""
+    _written(spark, f"bad_{entity}_lines", exports.quarantine({entity: lines}), source_dir)
+    return _written(spark, f"raw_{entity}", exports.land_raw(lines, exports.ENTITY_TABLES[entity][1]), source_dir)
+
+
 def _published(name: str, df: DataFrame) -> DataFrame:
     """Make ``df`` queryable from SQL as ``name``."""
     df.createOrReplaceTempView(name)
@@ -59,15 +65,15 @@ def _published(name: str, df: DataFrame) -> DataFrame:
 
 def land_receipts_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the raw all-text receipts table and return it."""
-    return _written(spark, "raw_receipts", exports.land_raw(receipt_lines(spark, source_dir), exports.RECEIPT_FIELDS), source_dir)
+    return _landed(spark, "receipts", receipt_lines(spark, source_dir), source_dir)
 
 
 def land_users_raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _written(spark, "raw_users", exports.land_raw(user_lines(spark, source_dir), exports.USER_FIELDS), source_dir)
+    return _landed(spark, "users", user_lines(spark, source_dir), source_dir)
 
 
 def land_brands_raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _written(spark, "raw_brands", exports.land_raw(brand_lines(spark, source_dir), exports.BRAND_FIELDS), source_dir)
+    return _landed(spark, "brands", brand_lines(spark, source_dir), source_dir)
 
 
 def quarantine_bad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -315,33 +321,26 @@ def _raw_receipts_landed(spark: SparkSession, source_dir: str, fields=exports.RE
 
 
 def receipts_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge every receipt document into the latest-receipts table by receipt id and return it.
-
-    The merge keeps the newest version per id and is idempotent: running the
-    job again over lines already merged leaves the table as it was.
-    """
-    typed = models.receipts_clean(_raw_receipts_landed(spark, source_dir, models.RECEIPT_HEADER_FIELDS), keep=latest.LANDING_ORDER)
-    table = f"{job_dir(spark, 'receipts_latest', source_dir + typed.schema.simpleString())}/receipts_latest"
-    upsert.merge_latest(typed, table, "receipt_id", "modify_date", models.RECEIPTS_CLEAN_COLUMNS)
-    return _published("receipts_latest", spark.read.parquet(table).select(*models.RECEIPTS_CLEAN_COLUMNS))
+    """The newest version of each receipt, written as a table that replaces the last one."""
+    raw = _raw_receipts_landed(spark, source_dir, models.RECEIPT_HEADER_FIELDS)
+    return _written(spark, "receipts_latest", latest.receipts_latest(raw), source_dir)
 
 
 def users_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge every user document into the latest-users table by user id and return it."""
+    """The newest version of each user, written as a table that replaces the last one."""
     raw = exports.parse_documents(user_lines(spark, source_dir), exports.USER_FIELDS, keep=latest.LANDING_ORDER)
-    typed = models.users_clean(raw, keep=latest.LANDING_ORDER)
-    table = f"{job_dir(spark, 'users_latest', source_dir + typed.schema.simpleString())}/users_latest"
-    upsert.merge_latest(typed, table, "user_id", "last_login", models.USERS_CLEAN_COLUMNS)
-    return _published("users_latest", spark.read.parquet(table).select(*models.USERS_CLEAN_COLUMNS))
+    return _written(spark, "users_latest", latest.users_latest(raw), source_dir)
 
 
 def items_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return latest.items_latest(_raw_receipts_landed(spark, source_dir))
+    return latest.items_latest(receipt_lines(spark, source_dir))
 
 
 def user_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Receipts and spend per user and purchase month, latest receipt versions only."""
-    return activity.user_monthly_activity(receipts_latest(spark, source_dir))
+    return activity.user_monthly_activity(
+        latest.receipts_latest(_raw_receipts_landed(spark, source_dir, models.RECEIPT_HEADER_FIELDS))
+    )
 
 
 def top_brands_latest_receipts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -72,8 +72,15 @@ def connected_components(
             "node", F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label")
         )
         # Pointer jumping: take the label of the node named by the label.
-        parent = merged.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
-        jumped = merged.join(parent, "label", "left").select(
+        # Only labels that moved matter; copies of them meet the many nodes of a large cluster in parts.
+        parent = (
+            merged.filter("node != label")
+            .select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
+            .join(merged.select("label").distinct(), "label", "left_semi")
+            .withColumn("_salt", F.explode(every_salt))
+        )
+        salted = merged.withColumn("_salt", F.pmod(F.xxhash64("node"), F.lit(salt_buckets)).cast("int"))
+        jumped = salted.join(parent, ["label", "_salt"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label")
         ).checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).limit(1).count()

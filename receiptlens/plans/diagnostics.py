@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType
 from receiptlens.functions import amount, hours_between, strict_int, utc_month_start, whole_hours_between
 from receiptlens.operators.components import HOT_KEY_EDGES, connected_components
 from receiptlens.operators.projection import select_once
-from receiptlens.plans.models import USERS_CLEAN_COLUMNS, checked_item, models_sql, with_item_list, receipt_columns, with_cpg_id
+from receiptlens.plans.models import USERS_CLEAN_COLUMNS, models_sql, with_item_list, receipt_columns, with_cpg_id
 
 # Relative standard deviation of the approximate distinct counts. 0.01 keeps
 # every group within a few percent (the estimator is near exact for small
@@ -33,7 +33,7 @@ def receipt_item_mismatches(raw_receipts: DataFrame) -> DataFrame:
     explode, no shuffle, one parse of the item list.
     """
     parsed = with_item_list(raw_receipts, "src_file", "line_no", *receipt_columns())
-    items = F.transform("_items", checked_item)
+    items = F.col("_items")
     typed = select_once(
         parsed,
         *[c for c in parsed.columns if c != "_items"],

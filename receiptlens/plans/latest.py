@@ -11,32 +11,32 @@ streaming.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from receiptlens.functions import epoch_millis_timestamp, object_id
+from receiptlens.operators.lookups import small_enough_to_broadcast
 from receiptlens.operators.versions import latest_per_key
 from receiptlens.plans.models import (
     ITEMS_PURCHASED_COLUMNS,
     RECEIPTS_CLEAN_COLUMNS,
     USERS_CLEAN_COLUMNS,
-    items_purchased,
+    items_from_documents,
     models_sql,
     receipts_clean,
     users_clean,
 )
-from receiptlens.sources.exports import RECEIPT_FIELDS, USER_FIELDS
+from receiptlens.sources.exports import RECEIPT_FIELDS, USER_FIELDS, parse_documents
 
 LANDING_ORDER = ("received_at", "src_file", "line_no")
 RECEIPT_VERSION_ORDER = ("_version", *LANDING_ORDER)
 USER_VERSION_ORDER = ("_version", *LANDING_ORDER)
 
 
-def latest_raw_receipts(raw_receipts: DataFrame, with_items: bool = True) -> DataFrame:
+def latest_raw_receipts(raw_receipts: DataFrame) -> DataFrame:
     """The raw document chosen for each receipt id; needs ``received_at, src_file, line_no``.
 
-    Only the chosen documents' fields travel on after the aggregate. Leave out
-    the item list (``with_items=False``) when only headers are wanted, so the
-    shuffle does not carry it.
+    The item list is left out, so the shuffle does not carry it.
     """
-    fields = [f for f in RECEIPT_FIELDS if (with_items or f != "rewardsReceiptItemList") and f in raw_receipts.columns]
+    fields = [f for f in RECEIPT_FIELDS if f != "rewardsReceiptItemList"]
     keyed = raw_receipts.select(
         object_id("_id").alias("_key"),
         epoch_millis_timestamp("modifyDate").alias("_version"),
@@ -48,12 +48,22 @@ def latest_raw_receipts(raw_receipts: DataFrame, with_items: bool = True) -> Dat
 
 def receipts_latest(raw_receipts: DataFrame) -> DataFrame:
     """Typed latest version of each receipt (columns as ``receipts_clean``)."""
-    return receipts_clean(latest_raw_receipts(raw_receipts, with_items=False)).select(*RECEIPTS_CLEAN_COLUMNS)
+    return receipts_clean(latest_raw_receipts(raw_receipts)).select(*RECEIPTS_CLEAN_COLUMNS)
 
 
-def items_latest(raw_receipts: DataFrame) -> DataFrame:
-    """Items of the latest version of each receipt only."""
-    return items_purchased(latest_raw_receipts(raw_receipts, with_items=True))
+def items_latest(lines: DataFrame) -> DataFrame:
+    """Items of the latest version of each receipt only, from export lines.
+
+    Versions are compared on ids and dates alone. The few lines that lose are
+    then left out of the flattening, so no item list is shuffled to find them.
+    """
+    keys = parse_documents(lines, ("_id", "modifyDate"), keep=LANDING_ORDER).select(
+        object_id("_id").alias("_key"), epoch_millis_timestamp("modifyDate").alias("_version"), *LANDING_ORDER
+    )
+    line = ["src_file", "line_no"]
+    stale = keys.select(line).join(latest_per_key(keys, "_key", RECEIPT_VERSION_ORDER, line).select(line), line, "left_anti")
+    stale_side = F.broadcast(stale) if small_enough_to_broadcast(stale) else stale
+    return items_from_documents(lines.join(stale_side, line, "left_anti"))
 
 
 def latest_raw_users(raw_users: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from receiptlens.functions import utc_month_start
 from receiptlens.operators.lookups import left_join_unique, small_enough_to_broadcast, unique_key_lookup
 from receiptlens.operators.ranking import descending, number_rows, number_rows_by_range, pivot_ranks
 from receiptlens.plans.models import models_sql, with_cpg_id
+from receiptlens.session import ensure_checkpoint_dir
 
 UNMATCHED = "no matching brand"
 
@@ -145,19 +146,22 @@ def brand_month_share(resolved: DataFrame) -> DataFrame:
     The unmatched bucket is a brand here, so the spend shares of a month sum to
     1 and show how much of the month the leaderboard's matched brands cover.
     A receipt naming several brands counts toward each, so receipt shares need
-    not sum to 1. One ``rollup`` pass yields brand rows and month rows
+    not sum to 1. One pass over grouping sets yields brand rows and month rows
     together (the grouping id tells a month row from a NULL month); a window
     per month hands each brand row its month's totals, so the items are read
     once and nothing is joined.
     """
+    month_of, brand_of = F.col("purchase_month"), F.col("brand_code")
+    keyed = resolved.select(
+        utc_month_start("purchase_date").alias("purchase_month"), F.col("resolved_brand_code").alias("brand_code"), "item_price", "receipt_id"
+    )
     levels = (
-        resolved.rollup(utc_month_start("purchase_date").alias("purchase_month"), F.col("resolved_brand_code").alias("brand_code"))
+        keyed.groupingSets([[month_of, brand_of], [month_of]], month_of, brand_of)
         .agg(
             F.sum("item_price").cast("decimal(38,4)").alias("total_spend"),
             F.count_distinct("receipt_id").cast("bigint").alias("receipts_scanned"),
             F.grouping_id().alias("_level"),
         )
-        .filter(F.col("_level") < 3)
     )
     month = Window.partitionBy("purchase_month")
     with_totals = levels.select(
@@ -186,26 +190,17 @@ def matched(metrics: DataFrame) -> DataFrame:
     return metrics.filter(F.col("brand_code") != F.lit(UNMATCHED))
 
 
-# Matched brand-months above which a full ranking is numbered by range
-# partitioning instead of one window task per month.
-RANGE_RANKING_ROWS = 5_000_000
-
-
-def rank_brands(
-    metrics: DataFrame, label: str, score: str, nulls_first: bool = True, range_ranking_rows: int | None = RANGE_RANKING_ROWS
-) -> DataFrame:
+def rank_brands(metrics: DataFrame, label: str, score: str, nulls_first: bool = True) -> DataFrame:
     """Matched brands numbered within each purchase month by ``score`` descending,
     ties by brand code in code-point order, labelled ``label``. All rows kept.
 
-    A window numbers each month in one task. When there are more than
-    ``range_ranking_rows`` matched brand-months (counted first; None always
-    uses the window), the numbering spreads each month over many tasks.
+    The metrics are stored once and numbered by ranges, so neither a month
+    with very many brands nor the items behind them are processed twice.
     """
-    rows = matched(metrics).withColumn("metric", F.lit(label))
+    ensure_checkpoint_dir(metrics.sparkSession)
+    rows = matched(metrics).withColumn("metric", F.lit(label)).checkpoint()
     order = [descending(score, nulls_first), F.col("brand_code").asc()]
-    if range_ranking_rows is not None and rows.limit(range_ranking_rows + 1).count() > range_ranking_rows:
-        return number_rows_by_range(rows, "purchase_month", order).select(*RANKED_COLUMNS)
-    return number_rows(rows, ["purchase_month"], order).select(*RANKED_COLUMNS)
+    return number_rows_by_range(rows, "purchase_month", order).select(*RANKED_COLUMNS)
 
 
 def metric_orders(items_metric: str = "total_spend") -> dict[str, str]:

@@ -23,7 +23,7 @@ from receiptlens.functions import (
     strict_int,
 )
 from receiptlens.operators.projection import select_once
-from receiptlens.sources.exports import RECEIPT_FIELDS, is_document, text_schema
+from receiptlens.sources.exports import RECEIPT_FIELDS, document_field, parsed_documents, text_schema
 
 # Item fields the models read from each element of rewardsReceiptItemList.
 ITEM_FIELDS = ("quantityPurchased", "itemPrice", "brandCode", "barcode", "rewardsProductPartnerId")
@@ -127,37 +127,28 @@ def receipts_clean(raw_receipts: DataFrame, keep: Sequence[str] = ()) -> DataFra
     return raw_receipts.select(*keep, *receipt_columns())
 
 
-def parse_item_list(list_text: Column | str = "rewardsReceiptItemList") -> Column:
-    """The item list text parsed into ``array<struct<text fields>>`` (NULL text gives NULL)."""
-    text = F.col(list_text) if isinstance(list_text, str) else list_text
-    return F.from_json(text, ITEM_LIST_TYPE)
+def item_list(parsed: Column, path: str) -> Column:
+    """The list at ``path`` of a variant as ``array<struct<text fields>>``; absent or JSON null gives NULL.
 
-
-def checked_item_list(parsed: Column | str, list_text: Column | str = "rewardsReceiptItemList") -> Column:
-    """``parsed`` unless the text is not a JSON array of objects, which fails the job.
-
-    The JSON functions would otherwise turn such a list into NULL, or a lone
-    object into a one-item list, silently.
+    A value that is not a list, or an element that is neither an object nor
+    JSON null, fails the job; the casts alone would turn it into NULL.
     """
-    parsed = F.col(parsed) if isinstance(parsed, str) else parsed
-    text = F.col(list_text) if isinstance(list_text, str) else list_text
-    not_array = text.isNotNull() & (parsed.isNull() | ~F.regexp_like(text, F.lit(r"^[ \t\r\n]*\[")))
-    message = F.concat(F.lit("rewardsReceiptItemList is not a JSON array of objects: "), F.left(text, F.lit(200)))
-    return F.when(not_array, F.raise_error(message).cast(ITEM_LIST_TYPE)).otherwise(parsed)
+    typed = F.try_variant_get(parsed, path, ITEM_LIST_TYPE.simpleString())
+    given = F.try_variant_get(parsed, path, "string")
+    texts = F.try_variant_get(parsed, path, "array<string>")
+    lost = F.when(typed.isNull(), given.isNotNull()).when(
+        F.exists(typed, lambda item: item.isNull()),
+        F.size(F.array_compact(texts)) > F.size(F.array_compact(typed)),
+    )
+    message = F.concat(F.lit("rewardsReceiptItemList is not a JSON array of objects: "), F.left(given, F.lit(200)))
+    return F.when(lost, F.raise_error(message).cast(ITEM_LIST_TYPE)).otherwise(typed)
 
 
 def with_item_list(raw_receipts: DataFrame, *columns: Column | str, name: str = "_items") -> DataFrame:
     """``columns`` plus the checked, parsed item list as ``name``, parsing each list once."""
-    parsed = raw_receipts.select(*columns, "rewardsReceiptItemList", parse_item_list().alias("_parsed"))
-    kept = [c for c in parsed.columns if c not in ("rewardsReceiptItemList", "_parsed")]
-    return select_once(parsed, *kept, checked_item_list("_parsed").alias(name))
-
-
-def checked_item(item: Column) -> Column:
-    """The element itself; an element that is not an object (NULL) fails the job."""
-    return F.when(
-        item.isNull(), F.raise_error(F.lit("rewardsReceiptItemList holds an element that is not an object")).cast(ITEM_LIST_TYPE.elementType)
-    ).otherwise(item)
+    parsed = raw_receipts.select(*columns, F.parse_json("rewardsReceiptItemList").alias("_list"))
+    kept = [c for c in parsed.columns if c != "_list"]
+    return select_once(parsed, *kept, item_list(F.col("_list"), "$").alias(name))
 
 
 def items_purchased(raw_receipts: DataFrame, keep: Sequence[str] = (), with_position: bool = False) -> DataFrame:
@@ -178,28 +169,16 @@ def items_purchased(raw_receipts: DataFrame, keep: Sequence[str] = (), with_posi
 
 
 def items_from_documents(lines: DataFrame, keep: Sequence[str] = (), with_position: bool = False) -> DataFrame:
-    """``items_purchased`` straight from export lines, parsing each document once.
-
-    The item list is parsed as typed JSON inside the document parse rather than
-    kept as text and parsed again. A list that is not an array of objects makes
-    the parser flag the document as corrupt, which fails the job as in
-    ``items_purchased``.
-    """
-    fields = [StructField(f, StringType()) for f in ITEM_SOURCE_FIELDS if f != "rewardsReceiptItemList"]
-    schema = StructType([*fields, StructField("rewardsReceiptItemList", ITEM_LIST_TYPE), StructField("_corrupt", StringType())])
-    parsed = F.from_json("doc", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    docs = lines.filter(is_document("doc")).select(*keep, parsed.alias("_d"))
-    message = F.concat(F.lit("rewardsReceiptItemList is not a JSON array of objects in: "), F.left(F.col("_d._corrupt"), F.lit(200)))
-    items = F.when(F.col("_d._corrupt").isNotNull(), F.raise_error(message).cast(ITEM_LIST_TYPE)).otherwise(
-        F.col("_d.rewardsReceiptItemList")
-    )
-    header = select_once(
-        docs,
-        *keep,
-        object_id(F.col("_d._id")).alias("receipt_id"),
-        F.col("_d.userId").alias("user_id"),
-        epoch_millis_timestamp(F.col("_d.purchaseDate")).alias("purchase_date"),
-        items.alias("_items"),
+    """``items_purchased`` straight from export lines, parsing each document once."""
+    header = parsed_documents(
+        lines,
+        keep,
+        {
+            "receipt_id": object_id(document_field("_id")),
+            "user_id": document_field("userId"),
+            "purchase_date": epoch_millis_timestamp(document_field("purchaseDate")),
+            "_items": item_list(F.col("_parsed"), "$[0].rewardsReceiptItemList"),
+        },
     )
     return explode_items(header, keep, with_position)
 
@@ -209,11 +188,9 @@ def explode_items(header: DataFrame, keep: Sequence[str], with_position: bool) -
     # The outer form plus a position filter drops absent and empty lists just as
     # posexplode does, but keeps the optimizer from inferring a size filter that
     # it would push below the parse and so evaluate the JSON parse twice.
-    exploded = (
-        header.select(*keep, "receipt_id", "user_id", "purchase_date", F.posexplode_outer("_items").alias("_pos", "_item"))
-        .filter(F.col("_pos").isNotNull())
-        .withColumn("_item", checked_item(F.col("_item")))
-    )
+    exploded = header.select(
+        *keep, "receipt_id", "user_id", "purchase_date", F.posexplode_outer("_items").alias("_pos", "_item")
+    ).filter(F.col("_pos").isNotNull())
     position = [(F.col("_pos") + 1).cast("int").alias("item_index")] if with_position else []
     item = F.col("_item")
     return exploded.select(

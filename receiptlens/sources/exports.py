@@ -7,8 +7,8 @@ land as one row of declared text fields; every other line is set aside in
 the quarantine with its file and line number, so the two together cover the
 input exactly once.
 
-Parsing runs in the JVM (``from_json`` with an all-string schema), one task
-per input split and with no shuffle, so landing scales with the number of
+Each text is parsed once, in the JVM, which both checks it and gives its
+fields; there is one task per input split and no shuffle, so landing scales with the number of
 files and executors.
 """
 
@@ -93,19 +93,46 @@ def text_schema(fields: Sequence[str]) -> StructType:
     return StructType([StructField(f, StringType()) for f in fields])
 
 
-def is_document(doc: Column | str = "doc") -> Column:
-    """True when the text is exactly one JSON object, else false (never NULL).
+def strict_json(doc: Column | str = "doc") -> Column:
+    """``[doc, hash of doc]`` as a variant, NULL if that is not standard JSON.
 
-    Wrapping the text in brackets and asking for the array length makes the
-    JSON parser read the whole text: trailing text after the first value, a
-    second concatenated object, truncation and junk all leave no valid
-    one-element array. The leading ``{`` then tells an object from a scalar or
-    a nested array.
+    The hash behind the text shows whether the text is one value: if it closes
+    the array itself, or holds a second value, the hash is not the second
+    element. Single quotes, raw control characters and repeated keys are
+    refused.
     """
     doc = F.col(doc) if isinstance(doc, str) else doc
-    one_value = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
-    starts_object = F.regexp_like(doc, F.lit(r"^[ \t\r\n]*\{"))
-    return F.coalesce(one_value & starts_object, F.lit(False))
+    return F.try_parse_json(F.concat(F.lit("["), doc, F.lit(","), F.xxhash64(doc).cast("string"), F.lit("]")))
+
+
+def _is_object(parsed: Column, doc: Column) -> Column:
+    one_value = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(doc)
+    return F.coalesce(one_value & F.regexp_like(doc, F.lit(r"^[ \t\r\n]*\{")), F.lit(False))
+
+
+def is_document(doc: Column | str = "doc") -> Column:
+    """True when the text is exactly one JSON object, else false (never NULL)."""
+    doc = F.col(doc) if isinstance(doc, str) else doc
+    return _is_object(strict_json(doc), doc)
+
+
+def document_field(name: str, kind: str = "string") -> Column:
+    """A top-level field of the column ``_parsed`` that ``parsed_documents`` gives its columns."""
+    return F.try_variant_get("_parsed", f"$[0].{name}", kind)
+
+
+def parsed_documents(lines: DataFrame, keep: Sequence[str], fields: dict[str, Column]) -> DataFrame:
+    """``keep`` and ``fields`` (made with ``document_field``) of each document, from one parse of its text."""
+    parsed = lines.select("*", strict_json("doc").alias("_parsed"))
+    # select_once: a later filter on a parsed field must not copy the parse
+    # into the filter and run it twice.
+    once = select_once(
+        parsed,
+        *keep,
+        _is_object(F.col("_parsed"), F.col("doc")).alias("_is_document"),
+        *[column.alias(name) for name, column in fields.items()],
+    )
+    return once.filter("_is_document").drop("_is_document")
 
 
 def parse_documents(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("src_file", "line_no")) -> DataFrame:
@@ -115,11 +142,7 @@ def parse_documents(lines: DataFrame, fields: Sequence[str], keep: Sequence[str]
     an object or array its JSON text; an absent key or JSON null gives NULL.
     Keys match case-sensitively and undeclared keys are dropped.
     """
-    parsed = F.from_json("doc", text_schema(fields), {"mode": "PERMISSIVE"})
-    # select_once: a later filter on a parsed field must not copy the parse
-    # into the filter and run it twice.
-    docs = lines.filter(is_document("doc")).select(*keep, parsed.alias("_fields"))
-    return select_once(docs, *keep, *[F.col("_fields")[f].alias(f) for f in fields])
+    return parsed_documents(lines, keep, {field: document_field(field) for field in fields})
 
 
 def land_raw(lines: DataFrame, fields: Sequence[str]) -> DataFrame:

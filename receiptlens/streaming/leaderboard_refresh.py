@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from receiptlens.functions import utc_month_start
 from receiptlens.plans import leaderboard as lb
 from receiptlens.plans.models import items_from_documents
 from receiptlens.session import ensure_checkpoint_dir
-from receiptlens.streaming.sources import run_to_end
+from receiptlens.streaming.sources import read_table, run_to_end
 
 LINE_KEY = ("src_file", "line_no")
 
@@ -40,14 +41,16 @@ def refresh_leaderboard(lines_stream: DataFrame, brands: DataFrame, items_table:
             "purchase_month", utc_month_start("purchase_date")
         )
         resolved.write.mode("overwrite").partitionBy("purchase_month").parquet(f"{items_table}/batch_id={batch_id}")
-        months = [r["purchase_month"] for r in spark.read.parquet(f"{items_table}/batch_id={batch_id}").select("purchase_month").distinct().collect()]
+        # With its schema given, a batch without items reads as no rows.
+        written = spark.read.schema(resolved.schema).parquet(f"{items_table}/batch_id={batch_id}")
+        months = [r["purchase_month"] for r in written.select("purchase_month").distinct().collect()]
         if not months:
             return
         dated = [m for m in months if m is not None]
         in_touched = F.col("purchase_month").isin(dated) if dated else F.lit(False)
         if any(m is None for m in months):
             in_touched = in_touched | F.col("purchase_month").isNull()
-        touched_items = spark.read.parquet(items_table).filter(in_touched)
+        touched_items = spark.read.schema(resolved.schema).parquet(items_table).filter(in_touched)
         metrics = lb.brand_metrics_by_month(touched_items)
         board = lb.pivot_ranks_frame(lb.top_brands_long(metrics))
         board.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("purchase_month").parquet(board_table)
@@ -58,8 +61,9 @@ def refresh_leaderboard(lines_stream: DataFrame, brands: DataFrame, items_table:
 
 def run_leaderboard_refresh(spark, lines_stream: DataFrame, brands: DataFrame, root: str) -> DataFrame:
     run_to_end(refresh_leaderboard(lines_stream, brands, f"{root}/items", f"{root}/leaderboard", f"{root}/_checkpoint"))
+    ranks = [StructField(c, DateType() if c == "purchase_month" else StringType()) for c in lb.LEADERBOARD_COLUMNS]
     return (
-        spark.read.parquet(f"{root}/leaderboard")
+        read_table(spark, f"{root}/leaderboard", StructType(ranks))
         .select(*lb.LEADERBOARD_COLUMNS)
         .orderBy(F.col("purchase_month").asc_nulls_last(), F.col("metric").asc())
     )

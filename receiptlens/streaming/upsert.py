@@ -1,88 +1,78 @@
 """Streaming merge of receipt or user lines into latest-version tables.
 
-The table is partitioned into hash buckets of the id. Each micro-batch keeps
-its own latest version per id, reads the current rows of only the buckets it
-touches, merges them with the same associative maximum the batch job uses,
-cuts lineage with a checkpoint to the shared checkpoint folder, and replaces
-just those buckets (dynamic partition overwrite). Because the merge is a
-maximum over a total order, replaying a batch, or receiving lines in any
-order, leaves the same table.
+Each micro-batch writes its own latest version per id to its ``batch_id=N``
+folder, so it costs what it brings, however large the table is, and a batch
+that is replayed replaces what it wrote before. Reading the table takes the
+latest version over all batches: an associative maximum over a total order,
+so the order in which lines arrive changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from receiptlens.operators.versions import latest_per_key
 from receiptlens.plans.latest import RECEIPTS_LATEST_SQL, USERS_LATEST_SQL
-from receiptlens.plans.models import RECEIPTS_CLEAN_COLUMNS, USERS_CLEAN_COLUMNS, receipts_clean, users_clean
-from receiptlens.session import ensure_checkpoint_dir
-from receiptlens.sources.exports import RECEIPT_FIELDS, USER_FIELDS, parse_documents
-from receiptlens.streaming.sources import read_table_or_none, run_to_end
+from receiptlens.plans.models import RECEIPT_HEADER_FIELDS, RECEIPTS_CLEAN_COLUMNS, USERS_CLEAN_COLUMNS, receipts_clean, users_clean
+from receiptlens.sources.exports import LINE_SCHEMA, USER_FIELDS, parse_documents
+from receiptlens.streaming.sources import read_table, run_to_end
 
 LANDING = ("received_at", "src_file", "line_no")
-DEFAULT_BUCKETS = 64
-
-
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def merge_latest(batch_rows: DataFrame, table: str, key: str, version: str, payload: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge typed rows (with ``received_at, src_file, line_no``) into ``table``."""
-    spark = batch_rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    order = (version, *LANDING)
-    columns = (key, *order, *[c for c in payload if c not in (key, *order)])
-    incoming = latest_per_key(batch_rows, key, order, payload).select(*columns).withColumn("bucket", _bucket(key, buckets))
-    incoming = incoming.checkpoint()
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = read_table_or_none(spark, table)
-    if current is None:
-        # First write: the batch's own latest rows are the table.
-        merged = incoming
-    else:
-        merged_input = incoming.unionByName(current.filter(F.col("bucket").isin(touched)).select(*columns, "bucket"))
-        merged = latest_per_key(merged_input.drop("bucket"), key, order, payload).select(*columns).withColumn("bucket", _bucket(key, buckets))
-        merged = merged.checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
-
-
-def upsert_receipts(lines_stream: DataFrame, table: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS, available_now: bool = True):
+
+
+def _typed_receipts(lines: DataFrame) -> DataFrame:
+    return receipts_clean(parse_documents(lines, RECEIPT_HEADER_FIELDS, keep=LANDING), keep=LANDING)
+
+
+def _typed_users(lines: DataFrame) -> DataFrame:
+    return users_clean(parse_documents(lines, USER_FIELDS, keep=LANDING), keep=LANDING)
+
+
+def merge_latest(batch_rows: DataFrame, batch_id: int, table: str, key: str, version: str, payload: Sequence[str]) -> None:
+    """Add typed rows (with ``received_at, src_file, line_no``) to ``table`` as one batch."""
+    latest_per_key(batch_rows, key, (version, *LANDING), payload).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+
+def latest_rows(spark: SparkSession, table: str, schema: StructType, key: str, version: str, payload: Sequence[str]) -> DataFrame:
+    """The merged table: the latest version of each id over all batches."""
+    return latest_per_key(read_table(spark, table, schema), key, (version, *LANDING), payload).select(*payload)
+
+
+def upsert_receipts(lines_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Start the stream merging receipt lines into the latest-receipts table."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = receipts_clean(parse_documents(batch, RECEIPT_FIELDS, keep=LANDING), keep=LANDING)
-        merge_latest(typed, table, "receipt_id", "modify_date", RECEIPTS_CLEAN_COLUMNS, buckets)
+        merge_latest(_typed_receipts(batch), batch_id, table, "receipt_id", "modify_date", RECEIPTS_CLEAN_COLUMNS)
 
     writer = lines_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True).start() if available_now else writer.start()
 
 
-def upsert_users(lines_stream: DataFrame, table: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS, available_now: bool = True):
+def upsert_users(lines_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Start the stream merging user lines into the latest-users table."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = users_clean(parse_documents(batch, USER_FIELDS, keep=LANDING), keep=LANDING)
-        merge_latest(typed, table, "user_id", "last_login", USERS_CLEAN_COLUMNS, buckets)
+        merge_latest(_typed_users(batch), batch_id, table, "user_id", "last_login", USERS_CLEAN_COLUMNS)
 
     writer = lines_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True).start() if available_now else writer.start()
 
 
 def run_receipts_upsert(spark, lines_stream: DataFrame, root: str) -> DataFrame:
-    run_to_end(upsert_receipts(lines_stream, f"{root}/receipts_latest", f"{root}/_checkpoint"))
-    return spark.read.parquet(f"{root}/receipts_latest").select(*RECEIPTS_CLEAN_COLUMNS)
+    table = f"{root}/receipts_latest"
+    run_to_end(upsert_receipts(lines_stream, table, f"{root}/_checkpoint"))
+    schema = _typed_receipts(spark.createDataFrame([], LINE_SCHEMA)).schema
+    return latest_rows(spark, table, schema, "receipt_id", "modify_date", RECEIPTS_CLEAN_COLUMNS)
 
 
 def run_users_upsert(spark, lines_stream: DataFrame, root: str) -> DataFrame:
-    run_to_end(upsert_users(lines_stream, f"{root}/users_latest", f"{root}/_checkpoint"))
-    return spark.read.parquet(f"{root}/users_latest").select(*USERS_CLEAN_COLUMNS)
+    table = f"{root}/users_latest"
+    run_to_end(upsert_users(lines_stream, table, f"{root}/_checkpoint"))
+    schema = _typed_users(spark.createDataFrame([], LINE_SCHEMA)).schema
+    return latest_rows(spark, table, schema, "user_id", "last_login", USERS_CLEAN_COLUMNS)
 
 
 # ---- reference SQL (DuckDB): the merged tables equal the batch latest versions ----

@@ -22,6 +22,11 @@ def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _number(text: str) -> str:
+    """JSON numbers are equal by value: 1.10 is 1.1."""
+    return str(Decimal(text).normalize() + 0)
+
+
 def _norm(v):
     if v is None:
         return None
@@ -43,7 +48,7 @@ def _norm(v):
         s = v.strip()
         if s[:1] in "{[":
             try:
-                return ("json", json.dumps(json.loads(s, parse_float=Decimal), sort_keys=True, default=str))
+                return ("json", json.dumps(json.loads(s, parse_float=_number, parse_int=_number), sort_keys=True, default=str))
             except ValueError:
                 pass
         return v

@@ -24,7 +24,7 @@ def test_no_python_evaluation(spark, data_dir, name):
 def test_one_generate_and_one_parse_for_items(spark, data_dir):
     text = plan_text(jobs.items_purchased(spark, f"{data_dir}/sf0.001"))
     assert text.count("posexplode") == 1
-    assert text.count("from_json(") == 1
+    assert text.count("parseJson(") == 1
 
 
 def test_leaderboard_plans_a_top_k(spark, data_dir):
@@ -113,9 +113,10 @@ def test_range_numbering_equals_window(spark, data_dir, score):
     from receiptlens.plans import leaderboard as lb
 
     metrics = jobs.brand_metrics_by_month(spark, f"{data_dir}/sf0.01")
-    by_window = lb.rank_brands(metrics, "m", score, range_ranking_rows=None)
-    by_range = lb.rank_brands(metrics, "m", score, range_ranking_rows=1)
-    assert sorted(map(repr, by_range.collect())) == sorted(map(repr, by_window.collect()))
+    ranked = lb.rank_brands(metrics, "m", score)
+    order = [lb.descending(score, True), F.col("brand_code").asc()]
+    by_window = lb.number_rows(lb.matched(metrics).withColumn("metric", F.lit("m")), ["purchase_month"], order)
+    assert sorted(map(repr, ranked.collect())) == sorted(map(repr, by_window.select(ranked.columns).collect()))
 
 
 @pytest.mark.parametrize(
@@ -127,4 +128,4 @@ def test_filters_on_parsed_fields_do_not_repeat_the_parse(spark, data_dir, name,
     df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
     df.collect()
     final_plan = plan_text(df).split("== Initial Plan ==")[0]
-    assert final_plan.count("from_json(") == parses
+    assert final_plan.count("parseJson(") == parses

@@ -86,13 +86,39 @@ def test_items_flatten_and_types(spark, scratch):
     assert by_price[1].purchase_date == dt.datetime(2020, 1, 31, 23, 59, 59, 999000)
 
 
-@pytest.mark.parametrize("bad_list", [{"a": 1}, [1, {"a": 1}], [None], "text"])
+@pytest.mark.parametrize("bad_list", [{"a": 1}, [1, {"a": 1}], [None, "x"], "text"])
 def test_item_list_that_is_not_an_array_of_objects_fails(spark, scratch, bad_list):
     folder = write_tables(scratch, receipts=lines("receipts", [receipt("r1", bad_list)]))
     with pytest.raises(PySparkException):
         jobs.items_purchased(spark, folder).collect()
 
 
+def test_null_item_is_a_row_without_fields(spark, scratch):
+    folder = write_tables(scratch, receipts=lines("receipts", [receipt("r1", [None, {"itemPrice": 12345678901234.5678}])]))
+    assert {row.item_price is None for row in jobs.items_purchased(spark, folder).collect()} == {True, False}
+
+
+ALMOST_JSON = ['{"_id":1}]', '{"_id":1}] junk', "{'_id':1}", '{"_id":"a\tb"}', '{"_id":1,"_id":2}', '{"_id":1}{"_id":2}', '{"_id":1', ""]
+
+
+def test_almost_json_lines_are_set_aside_and_amounts_stay_exact(spark, scratch):
+    good = '{"_id":{"$oid":"r1"},"totalSpent":12345678901234.5678,"pointsEarned":12345678.9,"rewardsReceiptItemList":[{"itemPrice":12345678901234.5678}]}'
+    folder = write_tables(scratch, receipts=lines("receipts", [*ALMOST_JSON, good]))
+    raw = jobs.land_receipts_raw(spark, folder).collect()
+    assert [(row.line_no, row.totalSpent, row.pointsEarned) for row in raw] == [(9, "12345678901234.5678", "12345678.9")]
+    assert sorted(row.doc for row in jobs.quarantine_bad_lines(spark, folder).collect()) == sorted(ALMOST_JSON)
+    assert sorted(row.doc for row in spark.table("bad_receipts_lines").collect()) == sorted(ALMOST_JSON)
+    assert jobs.receipts_clean(spark, folder).first().total_spent == D("12345678901234.5678")
+    assert jobs.items_purchased(spark, folder).first().item_price == D("12345678901234.5678")
+
+
+def test_tables_without_documents_give_no_rows(spark, scratch):
+    folder = write_tables(scratch, receipts=lines("receipts", ["junk"]))
+    for job in (jobs.receipts_latest, jobs.users_latest, jobs.items_latest, jobs.user_monthly_activity, jobs.stream_receipts_upsert):
+        assert job(spark, folder).count() == 0
+    assert jobs.stream_top_brands_refresh(spark, folder).count() == 0
+
+
 def test_non_numeric_amount_fails(spark, scratch):
     folder = write_tables(scratch, receipts=lines("receipts", [receipt("r1", totalSpent="twelve")]))
     with pytest.raises(PySparkException):

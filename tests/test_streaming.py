@@ -4,6 +4,8 @@ The line files are written from the given tables into a scratch folder one
 file at a time, so a stream can be stopped and resumed between them.
 """
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -39,8 +41,6 @@ def same_rows(a, b):
 def test_ingest_resumes_without_loss_or_duplicates(spark, data_dir, scratch):
     source = f"{data_dir}/sf0.001"
     landing = f"{scratch}/landing"
-    import os
-
     os.makedirs(landing)
     files = split_into_files(source, "receipt_docs", landing, 4)
     root = f"{scratch}/out"
@@ -61,8 +61,6 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, data_dir, scratch):
 @pytest.mark.parametrize("reverse", [False, True])
 def test_receipt_upsert_is_order_independent(spark, data_dir, scratch, reverse):
     source = f"{data_dir}/odd"
-    import os
-
     landing = f"{scratch}/landing"
     os.makedirs(landing)
     files = split_into_files(source, "receipt_docs", landing, 3, reverse=reverse)
@@ -87,8 +85,6 @@ def test_user_upsert_replay_changes_nothing(spark, data_dir, scratch):
 
 def test_leaderboard_refresh_equals_batch(spark, data_dir, scratch):
     source = f"{data_dir}/sf0.001"
-    import os
-
     landing = f"{scratch}/landing"
     os.makedirs(landing)
     files = split_into_files(source, "receipt_docs", landing, 3, reverse=True)
@@ -96,3 +92,33 @@ def test_leaderboard_refresh_equals_batch(spark, data_dir, scratch):
     brands = jobs.brands_clean(spark, source)
     got = leaderboard_refresh.run_leaderboard_refresh(spark, read_line_stream(spark, landing, "receipt_docs-*.parquet", 1), brands, f"{scratch}/out")
     assert got.collect() == jobs.top_brands_by_month(spark, source).collect()
+
+
+def test_streams_read_tables_of_many_part_files(spark, data_dir, scratch):
+    source, folder = f"{data_dir}/sf0.001", f"{scratch}/tables"
+    for table in ("receipt_docs", "user_docs", "brand_docs"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    pairs = [
+        (jobs.stream_items_purchased, jobs.items_purchased),
+        (jobs.stream_receipts_upsert, jobs.receipts_latest),
+        (jobs.stream_users_upsert, jobs.users_latest),
+        (jobs.stream_ingest_receipts, jobs.receipts_clean),
+        (jobs.stream_top_brands_refresh, jobs.top_brands_by_month),
+    ]
+    for stream, batch in pairs:
+        expected = batch(spark, source)
+        assert same_rows(stream(spark, folder).select(expected.columns), expected)
+
+
+def test_leaderboard_goes_on_after_a_batch_without_items(spark, data_dir, scratch):
+    source, landing = f"{data_dir}/sf0.001", f"{scratch}/landing"
+    lines = pq.read_table(f"{source}/receipt_docs.parquet")
+    os.makedirs(landing)
+    # A made-up bad line lands first, alone.
+    bad = lines.slice(0, 1).set_column(3, lines.schema.field(3), [["junk"]])
+    pq.write_table(bad, f"{landing}/receipt_docs-0.parquet")
+    brands = jobs.brands_clean(spark, source)
+    for landed in ([], jobs.top_brands_by_month(spark, source).collect()):
+        stream = read_line_stream(spark, landing, "receipt_docs-*.parquet", 1)
+        assert leaderboard_refresh.run_leaderboard_refresh(spark, stream, brands, f"{scratch}/out").collect() == landed
+        pq.write_table(lines, f"{landing}/receipt_docs-1.parquet")
