@@ -16,7 +16,7 @@ import numpy as np
 
 END_ID = 1
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 # Letters that every Unicode normal form keeps and that lower-case alone.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
 

@@ -9,9 +9,9 @@ occurrences are read without decoding the rest.
 from __future__ import annotations
 
 import struct
-import zlib
 
 import numpy as np
+import zstandard
 
 MAGIC = b"WVM1"
 BLOCK_BYTES = 64
@@ -24,10 +24,10 @@ def pack(ids: np.ndarray) -> bytes:
     width = max(1, int(ids.max(initial=0)).bit_length())
     if width <= 16:
         ids = ids.astype(np.uint16)
-    planes = []
+    planes, squeeze = [], zstandard.ZstdCompressor(level=1)
     for level in range(width - 1, -1, -1):
         bits = (ids >> level & 1).astype(bool)
-        planes.append(zlib.compress(np.packbits(bits).tobytes(), 1))
+        planes.append(squeeze.compress(np.packbits(bits).tobytes()))
         ids = np.concatenate([ids[~bits], ids[bits]])
     sizes = [len(plane) for plane in planes]
     return MAGIC + struct.pack(f"<QB{width}Q", len(ids), width, *sizes) + b"".join(planes)
@@ -44,7 +44,7 @@ class WaveletMatrix:
         at = 13 + 8 * self.width
         self.planes: list[np.ndarray] = []
         for size in sizes:
-            self.planes.append(np.frombuffer(zlib.decompress(image[at : at + size]), np.uint8))
+            self.planes.append(np.frombuffer(zstandard.decompress(image[at : at + size]), np.uint8))
             at += size
         self._ranks: list[np.ndarray] = []
         self._zeros: list[int] = []
