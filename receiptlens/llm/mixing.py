@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from receiptlens.llm.tables import WORD_PATTERN, stored
 
-SLICE_DOCUMENTS = 50_000
+SLICE_DOCUMENTS = 10_000
 SEED = 17
 
 
