@@ -162,6 +162,11 @@ def top_brands_by_month_corrected(spark: SparkSession, source_dir: str) -> DataF
     return lb.leaderboard(items_purchased(spark, source_dir), brands_clean(spark, source_dir), corrected=True)
 
 
+def resolution_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where an item's possible brands disagree, to audit the fallback chain."""
+    return lb.resolution_conflicts(resolve_item_brands(spark, source_dir))
+
+
 def brand_month_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each resolved brand's share of its month's item spend and receipts."""
     return lb.brand_month_share(resolve_item_brands(spark, source_dir))

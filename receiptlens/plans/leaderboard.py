@@ -180,6 +180,27 @@ def brand_month_share(resolved: DataFrame) -> DataFrame:
     )
 
 
+def resolution_conflicts(resolved: DataFrame) -> DataFrame:
+    """Items whose own brand code, barcode's brand and partner's brand disagree, counted by pair of codes.
+
+    Codes are compared as exact text and NULL never disagrees. An item counts
+    once for each pair of sources in conflict.
+    """
+    codes = (("own code", "brand_code"), ("barcode", "b1_brand_code"), ("partner id", "b2_brand_code"))
+    pairs = [
+        F.struct(
+            F.lit(first).alias("first_source"),
+            F.col(first_code).alias("first_code"),
+            F.lit(second).alias("second_source"),
+            F.col(second_code).alias("second_code"),
+        )
+        for i, (first, first_code) in enumerate(codes)
+        for second, second_code in codes[i + 1 :]
+    ]
+    pair = resolved.select(F.inline(F.array(*pairs))).filter("first_code != second_code")
+    return pair.groupBy("first_source", "first_code", "second_source", "second_code").agg(F.count(F.lit(1)).alias("n_items"))
+
+
 def exact_ratio(numerator: Column, denominator: Column, scale: int = PRICE_SCALE) -> Column:
     """``numerator / denominator`` of two decimals as the double nearest the exact quotient."""
     factor = F.lit(10**scale)
@@ -397,3 +418,11 @@ SELECT b.purchase_month, b.brand_code, b.total_spend,
        CASE WHEN m.month_receipts > 0 THEN CAST(b.receipts_scanned AS DOUBLE) / CAST(m.month_receipts AS DOUBLE) END AS receipt_share
 FROM per_brand b JOIN per_month m ON b.purchase_month IS NOT DISTINCT FROM m.purchase_month"""
 )
+
+RESOLUTION_CONFLICTS_SQL = f"""
+WITH resolved AS ({RESOLVE_ITEM_BRANDS_SQL}),
+pairs AS (
+  SELECT 'own code' AS first_source, brand_code AS first_code, 'barcode' AS second_source, b1_brand_code AS second_code FROM resolved
+  UNION ALL SELECT 'own code', brand_code, 'partner id', b2_brand_code FROM resolved
+  UNION ALL SELECT 'barcode', b1_brand_code, 'partner id', b2_brand_code FROM resolved)
+SELECT *, CAST(count(*) AS BIGINT) AS n_items FROM pairs WHERE first_code <> second_code GROUP BY ALL"""
