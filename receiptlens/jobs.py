@@ -90,7 +90,9 @@ def export_file_health(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _raw_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return exports.land_raw(user_lines(spark, source_dir), exports.USER_FIELDS)
+    fields = {field: exports.document_field(field) for field in exports.USER_FIELDS}
+    fields["active"] = exports.unquoted_field("active")
+    return exports.parsed_documents(user_lines(spark, source_dir), exports.LINE_KEY, fields)
 
 
 def _raw_brands(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,8 +156,8 @@ def top_brands_long(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_brands_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The flagship monthly leaderboard."""
-    return lb.leaderboard(items_purchased(spark, source_dir), brands_clean(spark, source_dir))
+    """The flagship monthly leaderboard, also readable from SQL by its name."""
+    return _published("top_brands_by_month", lb.leaderboard(items_purchased(spark, source_dir), brands_clean(spark, source_dir)))
 
 
 def top_brands_by_month_corrected(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -121,6 +121,13 @@ def document_field(name: str, kind: str = "string") -> Column:
     return F.try_variant_get("_parsed", f"$[0].{name}", kind)
 
 
+def unquoted_field(name: str) -> Column:
+    """Like ``document_field``, but a JSON string keeps its quotes, so that ``"true"`` is not ``true``."""
+    text = document_field(name)
+    is_text = F.schema_of_variant(document_field(name, "variant")) == "STRING"
+    return F.when(is_text, F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
+
+
 def parsed_documents(lines: DataFrame, keep: Sequence[str], fields: dict[str, Column]) -> DataFrame:
     """``keep`` and ``fields`` (made with ``document_field``) of each document, from one parse of its text."""
     parsed = lines.select("*", strict_json("doc").alias("_parsed"))

@@ -125,8 +125,9 @@ def test_non_numeric_amount_fails(spark, scratch):
         jobs.receipts_clean(spark, folder).collect()
 
 
-def test_active_must_be_boolean(spark, scratch):
-    users = [{"_id": oid("u1"), "active": True}, {"_id": oid("u2")}, {"_id": oid("u3"), "active": "yes"}]
+@pytest.mark.parametrize("text", ["yes", "true"])
+def test_active_must_be_boolean(spark, scratch, text):
+    users = [{"_id": oid("u1"), "active": True}, {"_id": oid("u2")}, {"_id": oid("u3"), "active": text}]
     folder = write_tables(scratch, users=lines("users", users[:2]))
     assert sorted((r.user_id, r.active) for r in jobs.users_clean(spark, folder).collect()) == [("u1", True), ("u2", None)]
     folder = write_tables(scratch + "/bad", users=lines("users", users))
