@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from receiptlens.plans import activity, audit, diagnostics, latest, models, refresh
+from receiptlens.plans import activity, audit, baskets, diagnostics, latest, models, refresh
 from receiptlens.plans import leaderboard as lb
 from receiptlens.session import job_dir, new_run_dir
 from receiptlens.sources import exports
@@ -89,18 +89,12 @@ def export_file_health(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- typed models ----------------------------------------------------------
 
 
-def _raw_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    fields = {field: exports.document_field(field) for field in exports.USER_FIELDS}
-    fields["active"] = exports.unquoted_field("active")
-    return exports.parsed_documents(user_lines(spark, source_dir), exports.LINE_KEY, fields)
-
-
 def _raw_brands(spark: SparkSession, source_dir: str) -> DataFrame:
     return exports.land_raw(brand_lines(spark, source_dir), exports.BRAND_FIELDS)
 
 
 def users_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _published("users_clean", models.users_clean(_raw_users(spark, source_dir)))
+    return _published("users_clean", models.users_clean(exports.user_documents(user_lines(spark, source_dir))))
 
 
 def brands_clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -339,6 +333,12 @@ def users_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return _written(spark, "users_latest", latest.users_latest(raw), source_dir)
 
 
+def receipts_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each receipt with the end of its validity, written as a table."""
+    raw = _raw_receipts_landed(spark, source_dir, models.RECEIPT_HEADER_FIELDS)
+    return _written(spark, "receipts_history", latest.receipts_history(raw), source_dir)
+
+
 def items_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest.items_latest(receipt_lines(spark, source_dir))
 
@@ -350,10 +350,28 @@ def user_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def signup_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many users of each sign-up month scan receipts in the months around it."""
+    raw_users = exports.parse_documents(user_lines(spark, source_dir), exports.USER_FIELDS, keep=latest.LANDING_ORDER)
+    receipts = models.receipts_clean(receipt_documents(spark, source_dir, models.RECEIPT_HEADER_FIELDS))
+    return activity.signup_cohort_retention(latest.users_latest(raw_users), receipts)
+
+
 def top_brands_latest_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     return lb.leaderboard(items_latest(spark, source_dir), brands_clean(spark, source_dir))
 
 
+# ---- brands on receipts ----------------------------------------------------------------
+
+
+def brands_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.brands_bought_together(resolve_item_brands(spark, source_dir))
+
+
+def unmatched_barcode_brands(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.unmatched_barcode_brands(resolve_item_brands(spark, source_dir))
+
+
 # ---- diagnostics --------------------------------------------------------------------------
 
 

@@ -10,8 +10,9 @@ streaming.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
 from receiptlens.functions import epoch_millis_timestamp, object_id
 from receiptlens.operators.lookups import small_enough_to_broadcast
 from receiptlens.operators.versions import latest_per_key
@@ -51,6 +52,25 @@ def receipts_latest(raw_receipts: DataFrame) -> DataFrame:
     return receipts_clean(latest_raw_receipts(raw_receipts)).select(*RECEIPTS_CLEAN_COLUMNS)
 
 
+def receipts_history(raw_receipts: DataFrame) -> DataFrame:
+    """Every version of each receipt, with ``valid_to``: when the next version took its place.
+
+    A version is a distinct modify date, NULL being the earliest; of documents
+    that share it, the last to land stands. ``valid_to`` is NULL for the newest
+    version. Re-sent lines are merged before versions are put in order.
+    """
+    fields = [f for f in RECEIPT_FIELDS if f != "rewardsReceiptItemList"]
+    keyed = raw_receipts.withColumns({"_key": object_id("_id"), "_version": epoch_millis_timestamp("modifyDate")})
+    versions = (
+        keyed.filter(F.col("_key").isNotNull())
+        .groupBy("_key", "_version")
+        .agg(F.max_by(F.struct(*fields), F.struct(*LANDING_ORDER)).alias("_latest"))
+        .select("_latest.*")
+    )
+    in_order = Window.partitionBy("receipt_id").orderBy(F.col("modify_date").asc_nulls_first())
+    return receipts_clean(versions).withColumn("valid_to", F.lead("modify_date").over(in_order))
+
+
 def items_latest(lines: DataFrame) -> DataFrame:
     """Items of the latest version of each receipt only, from export lines.
 
@@ -101,3 +121,12 @@ RECEIPTS_LATEST_SQL = models_sql(
 )
 USERS_LATEST_SQL = models_sql(LATEST_CTES_SQL + "\nSELECT " + ", ".join(USERS_CLEAN_COLUMNS) + " FROM user_versions WHERE version_rank = 1")
 ITEMS_LATEST_SQL = models_sql(LATEST_CTES_SQL + "\nSELECT " + ", ".join(ITEMS_PURCHASED_COLUMNS) + " FROM latest_items")
+RECEIPTS_HISTORY_SQL = models_sql(
+    "SELECT "
+    + ", ".join(RECEIPTS_CLEAN_COLUMNS)
+    + """, lead(modify_date) OVER (PARTITION BY receipt_id ORDER BY modify_date NULLS FIRST) AS valid_to
+FROM (SELECT *, row_number() OVER (PARTITION BY receipt_id, modify_date
+        ORDER BY received_at DESC, src_file DESC, line_no DESC) AS landed
+      FROM receipts_clean WHERE receipt_id IS NOT NULL)
+WHERE landed = 1"""
+)

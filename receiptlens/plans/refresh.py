@@ -1,9 +1,8 @@
 """Full refresh of the landed and typed tables.
 
 Lands the three exports as raw all-text tables, sets bad lines aside, builds
-the four typed models from the landed raw tables (so documents are parsed
-once, at landing) and publishes all eight tables by name for SQL. Every
-table is replaced whole on each run.
+the four typed models and publishes all eight tables by name for SQL. Every
+table is replaced whole on each run. ``publish_all`` adds the leaderboard.
 """
 
 from __future__ import annotations
@@ -12,32 +11,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from receiptlens.plans import models
-from receiptlens.sources.exports import ENTITY_TABLES, land_raw, quarantine
+from receiptlens.plans.leaderboard import leaderboard
+from receiptlens.sources.exports import ENTITY_TABLES, land_raw, quarantine, user_documents
 from receiptlens.sources.sinks import publish, replace_table
 
 RAW_TABLE_NAMES = {"receipts": "raw_receipts", "users": "raw_users", "brands": "raw_brands"}
 TABLE_COUNTS_SCHEMA = StructType([StructField("table_name", StringType()), StructField("n_rows", LongType())])
 
 
-def refresh_models(spark: SparkSession, entity_lines: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write and publish the eight tables below ``out_dir``; one row per table with its row count."""
-    out_dir = out_dir.rstrip("/")
-    counts: list[tuple[str, int]] = []
+def _write(spark: SparkSession, name: str, df: DataFrame, out_dir: str, counts: dict[str, int]) -> DataFrame:
+    path = f"{out_dir.rstrip('/')}/{name}"
+    counts[name] = replace_table(df, path)
+    return publish(spark, name, path)
+
+
+def _write_models(spark: SparkSession, entity_lines: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
+    """Write and publish the raw tables, the bad lines and the typed models; their row counts."""
+    counts: dict[str, int] = {}
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        path = f"{out_dir}/{name}"
-        counts.append((name, replace_table(df, path)))
-        return publish(spark, name, path)
+        return _write(spark, name, df, out_dir, counts)
 
     raw = {}
     for entity, (_, fields) in ENTITY_TABLES.items():
         raw[entity] = write(RAW_TABLE_NAMES[entity], land_raw(entity_lines[entity], fields))
     write("bad_lines", quarantine(entity_lines))
-    write("users_clean", models.users_clean(raw["users"]))
+    # From the lines: landed text no longer tells the text "true" from the value true.
+    write("users_clean", models.users_clean(user_documents(entity_lines["users"])))
     write("brands_clean", models.brands_clean(raw["brands"]))
     write("receipts_clean", models.receipts_clean(raw["receipts"]))
     write("items_purchased", models.items_purchased(raw["receipts"]))
-    return spark.createDataFrame(counts, TABLE_COUNTS_SCHEMA)
+    return counts
+
+
+def refresh_models(spark: SparkSession, entity_lines: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write and publish the eight tables below ``out_dir``; one row per table with its row count."""
+    return spark.createDataFrame(list(_write_models(spark, entity_lines, out_dir).items()), TABLE_COUNTS_SCHEMA)
+
+
+def publish_all(spark: SparkSession, entity_lines: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """From export lines to every table a report needs, the monthly leaderboard included.
+
+    Bad lines are set aside in ``bad_lines``. One row for each of the other
+    tables with its row count; every run replaces all of them.
+    """
+    counts = _write_models(spark, entity_lines, out_dir)
+    board = leaderboard(spark.table("items_purchased"), spark.table("brands_clean"))
+    _write(spark, "top_brands_by_month", board, out_dir, counts)
+    del counts["bad_lines"]
+    return spark.createDataFrame(list(counts.items()), TABLE_COUNTS_SCHEMA)
 
 
 # ---- reference SQL (DuckDB): row counts of the eight tables ----

@@ -152,6 +152,12 @@ def parse_documents(lines: DataFrame, fields: Sequence[str], keep: Sequence[str]
     return parsed_documents(lines, keep, {field: document_field(field) for field in fields})
 
 
+def user_documents(lines: DataFrame) -> DataFrame:
+    """User documents for typing; ``active`` keeps the quotes of a text, which is no valid flag."""
+    fields = {field: document_field(field) for field in USER_FIELDS}
+    return parsed_documents(lines, LINE_KEY, fields | {"active": unquoted_field("active")})
+
+
 def land_raw(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Raw all-text table of one export: ``src_file``, ``line_no`` and the declared fields."""
     return parse_documents(lines, fields, keep=LINE_KEY)
