@@ -141,7 +141,7 @@ def rank_by_total_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rank_by_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """'Items Purchased', ordered by total spend as the original leaderboard defines it."""
+    """'Items Purchased', ordered by total spend, as on the leaderboard."""
     return lb.rank_brands(brand_metrics_by_month(spark, source_dir), lb.ITEMS_PURCHASED, "total_spend")
 
 

@@ -227,9 +227,8 @@ def rank_brands(metrics: DataFrame, label: str, score: str, nulls_first: bool =
 def metric_orders(items_metric: str = "total_spend") -> dict[str, str]:
     """Label -> metric column each ranking orders by.
 
-    By default ``Items Purchased`` orders by total spend, as the original
-    leaderboard defines it; pass ``items_metric='items_purchased'`` to rank it
-    by quantity.
+    By default ``Items Purchased`` orders by total spend; pass
+    ``items_metric='items_purchased'`` to rank it by quantity.
     """
     return {
         RECEIPTS_SCANNED: "receipts_scanned",
@@ -292,7 +291,7 @@ def leaderboard(items: DataFrame, brands: DataFrame, corrected: bool = False, k:
     """Items and brands to the monthly leaderboard.
 
     ``corrected`` ranks ``Items Purchased`` by quantity and puts NULL metric
-    values last; the default reproduces the original definitions.
+    values last; by default it goes by total spend and they come first.
     """
     metrics = brand_metrics_by_month(resolve_item_brands(items, brands))
     if corrected:
