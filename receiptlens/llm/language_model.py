@@ -8,7 +8,8 @@ a document is scored as one sequence, however long it is.
 
 Token counts cover every training text. Those of the most frequent tokens, a
 bounded number, travel with the tasks; the others are joined by token. The
-network itself learns from a bounded sample of the training texts.
+network learns from every training text too: tasks train copies of it on their
+own texts, and the mean of the copies goes into the next, larger round.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receiptlens.llm.recurrent import Adam, backward, forward
-from receiptlens.llm.tables import id_and_bytes, map_rows, some_texts, stored
+from receiptlens.llm.tables import id_and_bytes, map_rows, stored
 
 # No word holds a line feed, so it can stand for the end of a document.
 END = b"\n"
@@ -36,6 +37,9 @@ LANES = 64
 BATCH_TOKENS = 500_000
 # Tokens whose counts travel with the tasks, some 20 MB.
 FREQUENT = 200_000
+# Sixteenths of the training texts at which rounds of training end. The first
+# rounds are short, so the copies start long ones from weights that are close.
+ROUNDS = (1, 2, 4, 8, 16)
 
 
 def tokens_of(text: bytes) -> list[bytes]:
@@ -159,9 +163,12 @@ class LanguageModel:
             total += np.bincount(owner, self._log_probabilities(states, tokens), len(texts))
         return total
 
-    def fit(self, texts: list[np.ndarray], rate: float = 0.005) -> None:
-        """One pass of truncated backpropagation: the state is carried on, the gradient ends at the window."""
-        adam = Adam(self.weights, rate)
+    def fit(self, texts: list[np.ndarray], rate: float = 0.005, adam: Adam | None = None) -> None:
+        """One pass of truncated backpropagation: the state is carried on, the gradient ends at the window.
+
+        ``adam`` goes on from earlier texts.
+        """
+        adam = adam or Adam(self.weights, rate)
         for states, tokens, there, _, before, starts, trace in self._run(texts, LANES):
             grads: dict[str, np.ndarray] = {}
             self._log_probabilities(states, tokens, grads)
@@ -212,14 +219,64 @@ def frequent_tokens(counts: DataFrame, most: int) -> list[tuple[int, bytes]]:
     return sorted(found, key=lambda pair: (-pair[0], pair[1]))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, sample: int = 3000) -> DataFrame:
+def mean_weights(rows: Iterator[dict]) -> Iterator[dict]:
+    """One row for all: the mean of the weights, each counted by the tokens it was learnt from."""
+    tokens, total = 0, 0.0
+    for row in rows:
+        tokens += row["tokens"]
+        total = total + row["tokens"] * np.frombuffer(row["weights"], np.float32).astype(np.float64)
+    if tokens:
+        yield {"tokens": tokens, "weights": (total / tokens).astype(np.float32).tobytes()}
+
+
+def fit_in_tasks(model: LanguageModel, training: DataFrame, numbers: dict[bytes, int]) -> int:
+    """Train ``model`` once on every text of ``training``; returns how many tokens it learnt from.
+
+    ``numbers`` are those of the tokens that have one. Each task holds
+    ``BATCH_TOKENS`` at a time.
+    """
+
+    def learn(rows: Iterator[dict]) -> Iterator[dict]:
+        adam = Adam(model.weights, 0.005)
+        held: list[np.ndarray] = []
+        size = tokens = 0
+        for row in rows:
+            words = tokens_of(row["text"])
+            held.append(np.fromiter(map(numbers.get, words, repeat(VOCABULARY)), np.int64, len(words)))
+            size += len(words)
+            if size >= BATCH_TOKENS:
+                model.fit(held, adam=adam)
+                tokens += size
+                held, size = [], 0
+        if held:
+            model.fit(held, adam=adam)
+            tokens += size
+        if tokens:
+            yield {"tokens": tokens, "weights": b"".join(value.tobytes() for value in model.weights.values())}
+
+    schema, learnt, begin = "tokens long, weights binary", 0, 0
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS[-1]))
+    for end in ROUNDS:
+        texts = id_and_bytes(training.filter((part >= begin) & (part < end)))
+        copies = stored(map_rows(texts, learn, schema), "language-weights")
+        for mean in mean_weights(row.asDict() for row in map_rows(copies, mean_weights, schema).collect()):
+            learnt += mean["tokens"]
+            flat, at = np.frombuffer(mean["weights"], np.float32), 0
+            for name, value in model.weights.items():
+                model.weights[name] = flat[at : at + value.size].reshape(value.shape).copy()
+                at += value.size
+        begin = end
+    return learnt
+
+
+def score_texts(docs: DataFrame, training: DataFrame, sample: int | None = None) -> DataFrame:
     """Score every text of ``docs``, learning from those of ``training``.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end token), ``n_known``
     (tokens that training has), ``train_tokens``, ``base_score`` (log10 of the
-    add-one unigram probability) and ``score`` (log10 of the model's). The
-    network learns from ``sample`` training texts, chosen by a hash of their id;
-    counts come from all. A null or empty text has the end token only.
+    add-one unigram probability) and ``score`` (log10 of the model's). Counts and
+    network learn from all training texts, unless ``sample`` says from how many
+    the network does. A null or empty text has the end token only.
     Every row gets its own result; without training texts all tokens are
     unknown.
     """
@@ -241,10 +298,8 @@ def score_texts(docs: DataFrame, training: DataFrame, sample: int = 3000) -> Dat
     def placed(words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
 
-    chosen = sorted(some_texts(training, training.select("doc_id").distinct(), sample))
-    texts = [numbers[placed(tokens_of(text))] for (text,) in chosen]
-    if texts:
-        model.fit(texts)
+    learners = training if sample is None else training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    fit_in_tasks(model, learners, {token: number for number, (token, _) in enumerate(kept[:named])})
 
     def run(rows: Iterator[dict]) -> Iterator[dict]:
         row_id = TaskContext.get().partitionId() << 40

@@ -104,3 +104,12 @@ def test_network_probabilities_add_up_to_one():
     texts = [np.array([3, token]) for token in choices]
     first = model.score([np.array([3])])[0]
     assert math.isclose(np.exp(model.score(texts) - first).sum(), 1, rel_tol=0.01)
+
+
+def test_the_network_learns_from_every_training_text(spark):
+    docs = spark.range(3500).selectExpr("id AS doc_id", "concat('w', id % 7, ' then w', id % 7 + 1) AS text").repartition(3)
+    model = language_model.LanguageModel(np.array([3500, 3500]), others=7000)
+    untrained = {name: value.copy() for name, value in model.weights.items()}
+    assert language_model.fit_in_tasks(model, docs, {language_model.END: 0, b"then": 1}) == 4 * 3500
+    assert all(value.shape == untrained[name].shape for name, value in model.weights.items())
+    assert not np.array_equal(model.weights["again"], untrained["again"])
