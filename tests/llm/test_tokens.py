@@ -79,3 +79,25 @@ def test_a_window_takes_the_most_similar_text():
     texts = [rng.integers(1000 * topic, 1000 * topic + 60, 100) for topic in (1, 2, 3, 1, 2, 3)]
     first = next(packing.pack_shard(texts, window=128))
     assert [doc for doc, _, _ in first] == [0, 3]
+
+
+def test_similar_texts_meet_from_all_over_the_table(spark, tokenizer, monkeypatch):
+    # Made-up words; texts on one subject are 40 rows apart, as many as a shard holds.
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 40)
+    draw = np.random.default_rng(3)
+    words = ["".join(draw.choice(list("abdegiklmnoprstu"), 6)) for _ in range(40 * 12)]
+    texts = [" ".join(draw.choice(words[doc % 40 * 12 :][:12], 40)) + " and so on" for doc in range(240)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    subjects = defaultdict(list)
+    for row in packing.pack_documents(docs, tokenizer, window=512).orderBy("sequence_id", "offset").collect():
+        subjects[row.sequence_id].append(row.doc_id % 40)
+    pairs = [one == other for own in subjects.values() for one, other in zip(own, own[1:], strict=False)]
+    assert sum(pairs) > 0.5 * len(pairs)
+
+
+def test_a_seed_is_queried_by_all_its_terms():
+    # The first text shares one term with each of 20 others, and 30 with the last.
+    texts = [np.arange(50), *(np.array([term, 1000 + term]) for term in range(20)), np.arange(20, 50)]
+    index = packing.NeighbourIndex(texts, packing.Terms(packing.count_terms(texts), len(texts), 10.0))
+    near = index.neighbours(0, np.ones(len(texts), bool))
+    assert sorted(near.tolist()) == list(range(len(texts)))
