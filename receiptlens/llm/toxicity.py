@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from receiptlens.llm.recurrent import Adam, backward, forward, sigmoid
 from receiptlens.llm.tables import id_and_bytes, map_rows, some_texts
 
-WINDOW, STRIDE = 32, 28
+# Half a window on each time, so every phrase of up to 17 words lies whole in some window.
+WINDOW, STRIDE = 32, 16
 # Words and character sequences are told apart by so many bits of their hash.
 HASH_BITS = 20
 BUCKETS = 1 << HASH_BITS

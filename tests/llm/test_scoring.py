@@ -113,3 +113,9 @@ def test_the_network_learns_from_every_training_text(spark):
     assert language_model.fit_in_tasks(model, docs, {language_model.END: 0, b"then": 1}) == 4 * 3500
     assert all(value.shape == untrained[name].shape for name, value in model.weights.items())
     assert not np.array_equal(model.weights["again"], untrained["again"])
+
+
+def test_every_phrase_of_17_words_lies_in_one_window():
+    windows, _ = toxicity.ToxicityModel()._windows([list(range(1, 201))])
+    for first in range(1, 185):
+        assert any({first, first + 16} <= set(window) for window in windows.tolist())
