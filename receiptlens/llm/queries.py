@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptlens.llm import (
+    fill_in_middle,
     language_model,
     mixing,
     packing,
@@ -108,3 +109,12 @@ def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def spot_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint every document and measure how an edit and a change of document show."""
     return spotsigs.fingerprint_edits(_documents(spark, source_dir))
+
+
+def fill_in_middle_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text rebuilt from it."""
+    examples = fill_in_middle.fill_in_middle(_documents(spark, source_dir))
+    restored = F.sha2(fill_in_middle.restored_text(), 256).alias("restored_sha256")
+    return examples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), restored
+    )
