@@ -11,7 +11,7 @@ from receiptlens.plans import activity, audit, baskets, diagnostics, latest, mod
 from receiptlens.plans import leaderboard as lb
 from receiptlens.session import job_dir, new_run_dir
 from receiptlens.sources import exports
-from receiptlens.sources.sinks import publish, replace_table
+from receiptlens.sources.sinks import replace_table
 from receiptlens.streaming import ingest, leaderboard_refresh, upsert
 from receiptlens.streaming.sources import read_line_stream
 
@@ -46,9 +46,7 @@ def entity_lines(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def _written(spark: SparkSession, name: str, df: DataFrame, source_dir: str) -> DataFrame:
     """Write ``df`` as table ``name`` (replacing the last one from this source), publish it and read it back."""
-    path = f"{job_dir(spark, 'tables', source_dir)}/{name}"
-    replace_table(df, path)
-    return publish(spark, name, path)
+    return replace_table(df, f"{job_dir(spark, 'tables', source_dir)}/{name}", name)
 
 
 def _landed(spark: SparkSession, entity: str, lines: DataFrame, source_dir: str) -> DataFrame:
@@ -309,9 +307,7 @@ def quality_scalar_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     findings = audit.scalar_checks(
         _items(spark, source_dir), receipts_clean(spark, source_dir), brands_clean(spark, source_dir), users_clean(spark, source_dir)
     )
-    path = job_dir(spark, "quality_scalar_checks", source_dir) + "/findings"
-    replace_table(findings, path)
-    return spark.read.parquet(path)
+    return replace_table(findings, job_dir(spark, "quality_scalar_checks", source_dir) + "/findings")
 
 
 # ---- latest versions ----------------------------------------------------------------

@@ -118,25 +118,27 @@ def brand_metrics_by_month(resolved: DataFrame) -> DataFrame:
     item price, and quantity bought. The unmatched bucket and the NULL month are
     kept; nothing is filtered.
     """
-    return (
-        resolved.groupBy(
-            utc_month_start("purchase_date").alias("purchase_month"),
-            F.col("resolved_brand_code").alias("brand_code"),
-        )
-        .agg(
-            F.count_distinct("receipt_id").cast("bigint").alias("receipts_scanned"),
-            F.sum("item_price").alias("_spend"),
-            F.count("item_price").alias("_priced"),
-            F.sum("quantity_purchased").cast("bigint").alias("items_purchased"),
-        )
-        .select(
-            "purchase_month",
-            "brand_code",
-            "receipts_scanned",
-            exact_mean(F.col("_spend"), F.col("_priced")).alias("avg_spend"),
-            F.col("_spend").cast("decimal(38,4)").alias("total_spend"),
-            "items_purchased",
-        )
+    grouped = resolved.groupBy(
+        utc_month_start("purchase_date").alias("purchase_month"),
+        F.col("resolved_brand_code").alias("brand_code"),
+    ).agg(
+        F.count_distinct("receipt_id").cast("bigint").alias("receipts_scanned"),
+        F.sum("item_price").alias("spend"),
+        F.count("item_price").alias("priced"),
+        F.sum("quantity_purchased").cast("bigint").alias("items_purchased"),
+    )
+    return metrics_from_sums(grouped)
+
+
+def metrics_from_sums(grouped: DataFrame) -> DataFrame:
+    """Metrics of each month and brand from its receipts, ``spend``, number of ``priced`` items and quantity."""
+    return grouped.select(
+        "purchase_month",
+        "brand_code",
+        "receipts_scanned",
+        exact_mean(F.col("spend"), F.col("priced")).alias("avg_spend"),
+        F.col("spend").cast("decimal(38,4)").alias("total_spend"),
+        "items_purchased",
     )
 
 

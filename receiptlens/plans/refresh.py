@@ -13,16 +13,16 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from receiptlens.plans import models
 from receiptlens.plans.leaderboard import leaderboard
 from receiptlens.sources.exports import ENTITY_TABLES, land_raw, quarantine, user_documents
-from receiptlens.sources.sinks import publish, replace_table
+from receiptlens.sources.sinks import replace_table
 
 RAW_TABLE_NAMES = {"receipts": "raw_receipts", "users": "raw_users", "brands": "raw_brands"}
 TABLE_COUNTS_SCHEMA = StructType([StructField("table_name", StringType()), StructField("n_rows", LongType())])
 
 
-def _write(spark: SparkSession, name: str, df: DataFrame, out_dir: str, counts: dict[str, int]) -> DataFrame:
-    path = f"{out_dir.rstrip('/')}/{name}"
-    counts[name] = replace_table(df, path)
-    return publish(spark, name, path)
+def _write(name: str, df: DataFrame, out_dir: str, counts: dict[str, int]) -> DataFrame:
+    written = replace_table(df, f"{out_dir.rstrip('/')}/{name}", name)
+    counts[name] = written.count()
+    return written
 
 
 def _write_models(spark: SparkSession, entity_lines: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
@@ -30,7 +30,7 @@ def _write_models(spark: SparkSession, entity_lines: dict[str, DataFrame], out_d
     counts: dict[str, int] = {}
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        return _write(spark, name, df, out_dir, counts)
+        return _write(name, df, out_dir, counts)
 
     raw = {}
     for entity, (_, fields) in ENTITY_TABLES.items():
@@ -57,7 +57,7 @@ def publish_all(spark: SparkSession, entity_lines: dict[str, DataFrame], out_dir
     """
     counts = _write_models(spark, entity_lines, out_dir)
     board = leaderboard(spark.table("items_purchased"), spark.table("brands_clean"))
-    _write(spark, "top_brands_by_month", board, out_dir, counts)
+    _write("top_brands_by_month", board, out_dir, counts)
     del counts["bad_lines"]
     return spark.createDataFrame(list(counts.items()), TABLE_COUNTS_SCHEMA)
 

@@ -12,7 +12,8 @@ from receiptlens.sources.exports import (
     quarantine,
     read_export_lines,
 )
-from receiptlens.sources.sinks import publish, replace_table
+from receiptlens.sources.sinks import replace_table
+from receiptlens.sources.snapshots import Snapshots
 
 __all__ = [
     "BRAND_FIELDS",
@@ -25,6 +26,6 @@ __all__ = [
     "parse_documents",
     "quarantine",
     "read_export_lines",
-    "publish",
     "replace_table",
+    "Snapshots",
 ]

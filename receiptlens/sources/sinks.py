@@ -1,29 +1,19 @@
-"""Table sinks: full-refresh Parquet tables published by name for SQL."""
+"""Table sinks: full-refresh tables published by name for SQL."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
+from receiptlens.sources.snapshots import Snapshots
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Write ``df`` as the full contents of the Parquet table at ``path``.
+def replace_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
+    """Write ``df`` as the full contents of the table at ``path`` and return the written table.
 
-    Overwrite mode drops the previous contents and the committer moves task
-    output into place only at job commit, so a rerun after a stop yields the
-    same table, never an append. Returns the number of rows written, read back
-    from the written files' footers rather than by recomputing ``df``.
+    Until all of it is written, the table reads as before; a rerun after a stop
+    yields the same table, never an append. With ``name`` it is published to SQL.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
-
-
-def publish(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Expose the Parquet table at ``path`` to SQL as ``name``."""
-    df = spark.read.parquet(path)
-    df.createOrReplaceTempView(name)
-    return df
+    written = Snapshots(df.sparkSession, path).replace(df)
+    if name:
+        written.createOrReplaceTempView(name)
+    return written

@@ -1,24 +1,26 @@
 """Streaming merge of receipt or user lines into latest-version tables.
 
-Each micro-batch writes its own latest version per id to its ``batch_id=N``
-folder, so it costs what it brings, however large the table is, and a batch
-that is replayed replaces what it wrote before. Reading the table takes the
-latest version over all batches: an associative maximum over a total order,
-so the order in which lines arrive changes nothing.
+Each micro-batch adds its own latest version per id, so it costs what it
+brings, however large the table is, and a batch that is replayed changes
+nothing. From time to time several batches become one. Reading the table takes
+the latest version over what is left: an associative maximum over a total
+order, so the order in which lines arrive changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from receiptlens.operators.versions import latest_per_key
 from receiptlens.plans.latest import RECEIPTS_LATEST_SQL, USERS_LATEST_SQL
 from receiptlens.plans.models import RECEIPT_HEADER_FIELDS, RECEIPTS_CLEAN_COLUMNS, USERS_CLEAN_COLUMNS, receipts_clean, users_clean
 from receiptlens.sources.exports import LINE_SCHEMA, USER_FIELDS, parse_documents
-from receiptlens.streaming.sources import read_table, run_to_end
+from receiptlens.sources.snapshots import Snapshots
+from receiptlens.streaming.sources import run_to_end
 
 LANDING = ("received_at", "src_file", "line_no")
 
@@ -31,48 +33,47 @@ def _typed_users(lines: DataFrame) -> DataFrame:
     return users_clean(parse_documents(lines, USER_FIELDS, keep=LANDING), keep=LANDING)
 
 
-def merge_latest(batch_rows: DataFrame, batch_id: int, table: str, key: str, version: str, payload: Sequence[str]) -> None:
-    """Add typed rows (with ``received_at, src_file, line_no``) to ``table`` as one batch."""
-    latest_per_key(batch_rows, key, (version, *LANDING), payload).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+class LatestTable(NamedTuple):
+    """How lines become rows of a latest-version table."""
 
+    typed: Callable[[DataFrame], DataFrame]
+    key: str
+    version: str
+    payload: tuple[str, ...]
 
-def latest_rows(spark: SparkSession, table: str, schema: StructType, key: str, version: str, payload: Sequence[str]) -> DataFrame:
-    """The merged table: the latest version of each id over all batches."""
-    return latest_per_key(read_table(spark, table, schema), key, (version, *LANDING), payload).select(*payload)
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, (self.version, *LANDING), self.payload)
 
+    def upsert(self, lines_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        """Start the stream merging lines into ``table``. A table belongs to one checkpoint."""
+        stored = Snapshots(lines_stream.sparkSession, table)
 
-def upsert_receipts(lines_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Start the stream merging receipt lines into the latest-receipts table."""
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            stored.add(batch_id, self.typed(batch), self.merge)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(_typed_receipts(batch), batch_id, table, "receipt_id", "modify_date", RECEIPTS_CLEAN_COLUMNS)
+        writer = lines_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        return writer.trigger(availableNow=True).start() if available_now else writer.start()
 
-    writer = lines_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return writer.trigger(availableNow=True).start() if available_now else writer.start()
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The latest version of each id over all batches so far."""
+        rows = Snapshots(spark, table).read()
+        if rows is None:
+            rows = self.typed(spark.createDataFrame([], LINE_SCHEMA))
+        return self.merge(rows).select(*self.payload)
 
 
-def upsert_users(lines_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Start the stream merging user lines into the latest-users table."""
+RECEIPTS = LatestTable(_typed_receipts, "receipt_id", "modify_date", RECEIPTS_CLEAN_COLUMNS)
+USERS = LatestTable(_typed_users, "user_id", "last_login", USERS_CLEAN_COLUMNS)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(_typed_users(batch), batch_id, table, "user_id", "last_login", USERS_CLEAN_COLUMNS)
 
-    writer = lines_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return writer.trigger(availableNow=True).start() if available_now else writer.start()
+def run_receipts_upsert(spark: SparkSession, lines_stream: DataFrame, root: str) -> DataFrame:
+    run_to_end(RECEIPTS.upsert(lines_stream, f"{root}/receipts_latest", f"{root}/_checkpoint"))
+    return RECEIPTS.read(spark, f"{root}/receipts_latest")
 
 
-def run_receipts_upsert(spark, lines_stream: DataFrame, root: str) -> DataFrame:
-    table = f"{root}/receipts_latest"
-    run_to_end(upsert_receipts(lines_stream, table, f"{root}/_checkpoint"))
-    schema = _typed_receipts(spark.createDataFrame([], LINE_SCHEMA)).schema
-    return latest_rows(spark, table, schema, "receipt_id", "modify_date", RECEIPTS_CLEAN_COLUMNS)
-
-
-def run_users_upsert(spark, lines_stream: DataFrame, root: str) -> DataFrame:
-    table = f"{root}/users_latest"
-    run_to_end(upsert_users(lines_stream, table, f"{root}/_checkpoint"))
-    schema = _typed_users(spark.createDataFrame([], LINE_SCHEMA)).schema
-    return latest_rows(spark, table, schema, "user_id", "last_login", USERS_CLEAN_COLUMNS)
+def run_users_upsert(spark: SparkSession, lines_stream: DataFrame, root: str) -> DataFrame:
+    run_to_end(USERS.upsert(lines_stream, f"{root}/users_latest", f"{root}/_checkpoint"))
+    return USERS.read(spark, f"{root}/users_latest")
 
 
 # ---- reference SQL (DuckDB): the merged tables equal the batch latest versions ----

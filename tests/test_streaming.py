@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from receiptlens import jobs
+from receiptlens.sources.snapshots import Snapshots
 from receiptlens.streaming import ingest, leaderboard_refresh, upsert
 from receiptlens.streaming.sources import read_line_stream
 
@@ -78,22 +79,56 @@ def test_user_upsert_replay_changes_nothing(spark, data_dir, scratch):
     first = upsert.run_users_upsert(spark, read_line_stream(spark, source, "user_docs.parquet"), root).collect()
     # A second stream over the same lines with a fresh checkpoint replays every line.
     upsert.run_users_upsert(spark, read_line_stream(spark, source, "user_docs.parquet"), root + "/../out").collect()
-    again = spark.read.parquet(f"{root}/users_latest").select(*jobs.users_latest(spark, source).columns)
+    again = upsert.USERS.read(spark, f"{root}/users_latest")
     assert sorted(map(repr, first)) == sorted(map(repr, again.collect()))
     assert same_rows(again, jobs.users_latest(spark, source))
 
 
-def test_leaderboard_refresh_equals_batch(spark, data_dir, scratch):
-    source = f"{data_dir}/sf0.001"
-    landing = f"{scratch}/landing"
+def test_upsert_of_many_batches_is_merged_on_the_way(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr("receiptlens.sources.snapshots.MERGED_PARTS", 2)
+    source, landing, table = f"{data_dir}/odd", f"{scratch}/landing", f"{scratch}/out/receipts_latest"
     os.makedirs(landing)
-    files = split_into_files(source, "receipt_docs", landing, 3, reverse=True)
-    land(files, 3)
+    land(split_into_files(source, "receipt_docs", landing, 6, reverse=True), 6)
+    got = upsert.run_receipts_upsert(spark, read_line_stream(spark, landing, "receipt_docs-*.parquet", 1), f"{scratch}/out")
+    assert same_rows(got, jobs.receipts_latest(spark, source))
+    version = Snapshots(spark, table).version()
+    assert (version.step, [part.merges for part in version.parts]) == (5, [2, 1])
+
+
+def test_leaderboard_refresh_equals_batch(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr("receiptlens.sources.snapshots.MERGED_PARTS", 2)
+    source, landing = f"{data_dir}/odd", f"{scratch}/landing"
+    os.makedirs(landing)
+    files = split_into_files(source, "receipt_docs", landing, 4, reverse=True)
     brands = jobs.brands_clean(spark, source)
-    got = leaderboard_refresh.run_leaderboard_refresh(spark, read_line_stream(spark, landing, "receipt_docs-*.parquet", 1), brands, f"{scratch}/out")
+    for landed in (2, 3, 4):
+        land(files, landed)
+        stream = read_line_stream(spark, landing, "receipt_docs-*.parquet", 1)
+        got = leaderboard_refresh.run_leaderboard_refresh(spark, stream, brands, f"{scratch}/out")
     assert got.collect() == jobs.top_brands_by_month(spark, source).collect()
 
 
+def test_months_without_new_items_keep_their_rows(spark, data_dir, scratch):
+    items = spark.read.schema(leaderboard_refresh.ITEMS)
+    rows = [("2020-01-01", "A", "r1", 2), ("2020-01-01", "B", "r2", 1), ("2020-02-01", "B", "r2", 1)]
+    more = [("2020-02-01", "A", "r3", 5), ("2020-02-01", "A", "r3", 5), ("2020-02-01", "B", "r2", 1)]
+    for batch in (rows, more):
+        new = spark.createDataFrame(batch, "purchase_month string, brand_code string, receipt_id string, quantity_purchased int")
+        new = new.selectExpr("date(purchase_month) purchase_month", "brand_code", "receipt_id", "1.5bd item_price", "quantity_purchased")
+        new.selectExpr("* except (item_price)", "CAST(item_price AS DECIMAL(18,4)) item_price").coalesce(1).write.mode("append").parquet(f"{scratch}/items")
+        stream = spark.readStream.schema(leaderboard_refresh.ITEMS).parquet(f"{scratch}/items")
+        leaderboard_refresh.run_to_end(leaderboard_refresh.rank_items(stream, f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert items.parquet(f"{scratch}/items").count() == 6
+    board = Snapshots(spark, f"{scratch}/out/leaderboard").read()
+    assert {(str(r.purchase_month), r.step) for r in board.collect()} == {("2020-01-01", 0), ("2020-02-01", 0), ("2020-02-01", 1)}
+    sums = {(str(r.purchase_month), r.brand_code): r for r in leaderboard_refresh._summed(Snapshots(spark, f"{scratch}/out/sums").read()).collect()}
+    # A receipt that comes again adds to the sums, not to the receipts.
+    assert [sums["2020-02-01", brand].receipts_scanned for brand in "AB"] == [1, 1]
+    assert [sums["2020-02-01", brand].items_purchased for brand in "AB"] == [10, 2]
+    first = leaderboard_refresh.read_leaderboard(spark, f"{scratch}/out").filter("metric = 'Receipts Scanned'").collect()
+    assert [(row.rank_1_brand, row.rank_2_brand) for row in first] == [("A", "B"), ("A", "B")]
+
+
 def test_streams_read_tables_of_many_part_files(spark, data_dir, scratch):
     source, folder = f"{data_dir}/sf0.001", f"{scratch}/tables"
     for table in ("receipt_docs", "user_docs", "brand_docs"):
