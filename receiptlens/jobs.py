@@ -30,7 +30,7 @@ def brand_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def receipt_documents(spark: SparkSession, source_dir: str, fields=exports.RECEIPT_FIELDS, keep=("src_file", "line_no")) -> DataFrame:
     """Receipt documents with only ``fields`` parsed, plus the ``keep`` line columns."""
-    return exports.parse_documents(receipt_lines(spark, source_dir), fields, keep=keep)
+    return exports.parse_documents(receipt_lines(spark, source_dir), fields, keep=keep, as_written=models.RECEIPT_TEXT_FIELDS)
 
 
 def entity_lines(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -389,7 +389,9 @@ def brand_key_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_brand_month_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return diagnostics.approx_brand_month_receipts(resolve_item_brands(spark, source_dir))
+    """Approximate receipts of each month and brand, from sketches stored as ``receipt_sketches``."""
+    sketches = _written(spark, "receipt_sketches", diagnostics.receipt_sketches(resolve_item_brands(spark, source_dir)), source_dir)
+    return diagnostics.approx_receipts(sketches, "purchase_month", "brand_code")
 
 
 def approx_distinct_item_barcodes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from receiptlens.session import written_once
+
 
 def unique_key_lookup(dim: DataFrame, key: str | Sequence[str], value: str) -> DataFrame:
     """``(key, value)`` for every non-null ``key`` found on exactly one row of ``dim``.
@@ -44,6 +46,20 @@ def small_enough_to_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_R
     return lookup.limit(max_rows + 1).count() <= max_rows
 
 
+# Rows of one key above which a shuffled join spreads them over several tasks.
+HOT_KEY_ROWS = 1_000_000
+
+
+def hot_keys(fact: DataFrame, key: str, min_rows: int) -> DataFrame:
+    """``_hot_key``: the non-null values of ``key`` on more than ``min_rows`` rows, stored.
+
+    Rows are counted before they are shuffled, so a key on a third of all rows
+    costs one row per task. There are at most (rows / ``min_rows``) such keys.
+    """
+    counts = fact.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    return written_once(counts.filter(F.col("_rows") > min_rows).select("_hot_key"), "hot-keys")
+
+
 def left_join_unique(
     fact: DataFrame,
     fact_key: str,
@@ -54,6 +70,7 @@ def left_join_unique(
     max_broadcast_rows: int | None = MAX_BROADCAST_ROWS,
     broadcast: bool | None = None,
     kind: tuple[str, str] | None = None,
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """Left join ``fact`` to a lookup with at most one row per key.
 
@@ -69,23 +86,37 @@ def left_join_unique(
     kind, as part of the key, so one lookup holding several kinds of key
     serves several joins.
 
+    Keys on more than ``hot_key_rows`` rows (default ``HOT_KEY_ROWS``) are
+    salted over as many values, and their few lookup rows repeated for each. To
+    find them, a shuffled join first counts the keys of ``fact``, unless that is
+    a stream.
+
     The lookup is broadcast only after counting that it holds at most
     ``max_broadcast_rows`` rows (None skips the count and leaves the choice to
     the optimizer); a larger lookup takes the shuffled join. A caller that has
     already counted passes ``broadcast`` instead.
     """
-    fact_salt = F.when(F.col(fact_key).isNull(), F.pmod(F.xxhash64(*fact.columns), F.lit(null_spread))).otherwise(F.lit(0))
+    if broadcast is None:
+        broadcast = max_broadcast_rows is not None and small_enough_to_broadcast(lookup, max_broadcast_rows)
+    spread = F.pmod(F.xxhash64(*fact.columns), F.lit(null_spread))
+    rows, salted, lookup_salts = fact, F.col(fact_key).isNull(), F.array(F.lit(0))
+    if not broadcast and not fact.isStreaming:
+        hot = hot_keys(fact, fact_key, hot_key_rows or HOT_KEY_ROWS)
+        hot = F.broadcast(hot) if small_enough_to_broadcast(hot) else hot
+        rows = fact.join(hot, F.col(fact_key) == F.col("_hot_key"), "left")
+        salted = salted | F.col("_hot_key").isNotNull()
+        lookup = lookup.join(hot, F.col(lookup_key) == F.col("_hot_key"), "left")
+        lookup_salts = F.when(F.col("_hot_key").isNotNull(), F.sequence(F.lit(0), F.lit(null_spread - 1))).otherwise(lookup_salts)
+    fact_salt = F.when(salted, spread).otherwise(F.lit(0))
     kind_col, kind_value = kind if kind else (None, None)
     fact_kind = [F.lit(kind_value).alias("t")] if kind else []
     lookup_kind = [F.col(kind_col).alias("t")] if kind else []
-    keyed_fact = fact.withColumn("_jk", F.struct(*fact_kind, F.col(fact_key).alias("k"), fact_salt.cast("int").alias("s")))
+    keyed_fact = rows.withColumn("_jk", F.struct(*fact_kind, F.col(fact_key).alias("k"), fact_salt.cast("int").alias("s")))
     sources = list(dict.fromkeys(src for src, _ in values))
-    keyed_lookup = lookup.select(
-        F.struct(*lookup_kind, F.col(lookup_key).alias("k"), F.lit(0).alias("s")).alias("_jk"),
+    keyed_lookup = lookup.withColumn("_salt", F.explode(lookup_salts)).select(
+        F.struct(*lookup_kind, F.col(lookup_key).alias("k"), F.col("_salt").alias("s")).alias("_jk"),
         *[F.col(src).alias(f"_lookup_{src}") for src in sources],
     )
-    if broadcast is None:
-        broadcast = max_broadcast_rows is not None and small_enough_to_broadcast(lookup, max_broadcast_rows)
     if broadcast:
         keyed_lookup = F.broadcast(keyed_lookup)
     joined = keyed_fact.join(keyed_lookup, on="_jk", how="left")

@@ -97,15 +97,24 @@ def brand_key_clusters(brands: DataFrame, hot_key_edges: int = HOT_KEY_EDGES) ->
     return labels.join(sizes, "label").select(F.col("node").alias("_id"), F.col("label").alias("cluster_id"), "cluster_size")
 
 
-def approx_brand_month_receipts(resolved: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Approximate distinct receipts per purchase month and resolved brand.
+# Log of a sketch's size; 14 gives a standard error of 0.8%.
+SKETCH_LOG_SIZE = 14
 
-    A fixed-size HyperLogLog++ sketch per group replaces the exact distinct
-    count's extra shuffle on (group, receipt id).
+
+def receipt_sketches(resolved: DataFrame) -> DataFrame:
+    """``(purchase_month, brand_code, receipts)``: a sketch of the receipts of each month and brand.
+
+    A sketch of few receipts is a short list of them; only large groups grow to
+    the full size. Stored sketches can be merged over any months or brands.
     """
     return resolved.groupBy(
         utc_month_start("purchase_date").alias("purchase_month"), F.col("resolved_brand_code").alias("brand_code")
-    ).agg(F.approx_count_distinct("receipt_id", rsd).cast("bigint").alias("approx_receipts"))
+    ).agg(F.hll_sketch_agg("receipt_id", SKETCH_LOG_SIZE).alias("receipts"))
+
+
+def approx_receipts(sketches: DataFrame, *groups: Column | str) -> DataFrame:
+    """Approximate distinct receipts per ``groups`` (months into quarters, for example) from stored sketches alone."""
+    return sketches.groupBy(*groups).agg(F.hll_sketch_estimate(F.hll_union_agg("receipts")).alias("approx_receipts"))
 
 
 def approx_distinct_item_barcodes(items: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:

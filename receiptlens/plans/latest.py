@@ -25,7 +25,8 @@ from receiptlens.plans.models import (
     receipts_clean,
     users_clean,
 )
-from receiptlens.sources.exports import RECEIPT_FIELDS, USER_FIELDS, parse_documents
+from receiptlens.session import written_once
+from receiptlens.sources.exports import RECEIPT_FIELDS, USER_FIELDS, document_field, parse_documents, parsed_documents
 
 LANDING_ORDER = ("received_at", "src_file", "line_no")
 RECEIPT_VERSION_ORDER = ("_version", *LANDING_ORDER)
@@ -71,19 +72,31 @@ def receipts_history(raw_receipts: DataFrame) -> DataFrame:
     return receipts_clean(versions).withColumn("valid_to", F.lead("modify_date").over(in_order))
 
 
+def superseded_lines(lines: DataFrame) -> DataFrame:
+    """``(src_file, line_no)`` of documents that are no receipt's latest version, those without an id included.
+
+    Only ids and dates are parsed and shuffled. Documents without an id are
+    spread by line, so many of them do not meet in one task.
+    """
+    fields = {"_key": object_id(document_field("_id")), "_version": epoch_millis_timestamp(document_field("modifyDate"))}
+    versions = parsed_documents(lines, LANDING_ORDER, fields)
+    without_id = F.col("_key").isNull()
+    newest_first = Window.partitionBy("_key", F.when(without_id, F.col("line_no"))).orderBy(
+        *[F.col(c).desc_nulls_last() for c in RECEIPT_VERSION_ORDER]
+    )
+    ranked = versions.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.filter(without_id | (F.col("_rank") > 1)).select("src_file", "line_no")
+
+
 def items_latest(lines: DataFrame) -> DataFrame:
     """Items of the latest version of each receipt only, from export lines.
 
-    Versions are compared on ids and dates alone. The few lines that lose are
-    then left out of the flattening, so no item list is shuffled to find them.
+    The few superseded lines are found and stored first, then left out of the
+    flattening: the lines are read twice, and no item list is shuffled.
     """
-    keys = parse_documents(lines, ("_id", "modifyDate"), keep=LANDING_ORDER).select(
-        object_id("_id").alias("_key"), epoch_millis_timestamp("modifyDate").alias("_version"), *LANDING_ORDER
-    )
-    line = ["src_file", "line_no"]
-    stale = keys.select(line).join(latest_per_key(keys, "_key", RECEIPT_VERSION_ORDER, line).select(line), line, "left_anti")
+    stale = written_once(superseded_lines(lines), "superseded-lines")
     stale_side = F.broadcast(stale) if small_enough_to_broadcast(stale) else stale
-    return items_from_documents(lines.join(stale_side, line, "left_anti"))
+    return items_from_documents(lines.join(stale_side, ["src_file", "line_no"], "left_anti"))
 
 
 def latest_raw_users(raw_users: DataFrame) -> DataFrame:

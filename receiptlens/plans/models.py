@@ -50,6 +50,8 @@ RECEIPTS_CLEAN_COLUMNS = (
 # Raw receipt fields each typed model reads; parsing only these skips copying
 # the rest (the item list is most of a receipt's text).
 RECEIPT_HEADER_FIELDS = tuple(f for f in RECEIPT_FIELDS if f != "rewardsReceiptItemList")
+# Receipt fields that stay text; the others become amounts, ids or dates.
+RECEIPT_TEXT_FIELDS = ("bonusPointsEarned", "bonusPointsEarnedReason", "rewardsReceiptStatus", "userId")
 ITEM_SOURCE_FIELDS = ("_id", "userId", "purchaseDate", "rewardsReceiptItemList")
 
 ITEMS_PURCHASED_COLUMNS = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -30,6 +30,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_work_dir(spark)}/{name}/run-{uuid.uuid4().hex}"
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared work dir and return the written table.
+
+    Like ``checkpoint()``, but the plan runs once and the row count of the
+    result is known without running it again.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write to the shared work dir."""
     if not spark.sparkContext.getCheckpointDir():

@@ -15,6 +15,8 @@ files and executors.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +95,35 @@ def text_schema(fields: Sequence[str]) -> StructType:
     return StructType([StructField(f, StringType()) for f in fields])
 
 
+# What stands before a number's text where a parser would not keep it as written.
+NUMBER_MARK = "\uffff"
+# A number that a parser writes in another way: a zero at the end of its decimals, an exponent, -0, or very many digits.
+_RESPELLED = r"[ \t\r\n]*+:[ \t\r\n]*+(?:-0|-?[0-9]++\.[0-9]*0(?![0-9])|-?[0-9]++(?:\.[0-9]++)?[eE]|-?[0-9.]{38})"
+# All up to the next number, texts as a whole, and a standard JSON number that a value ends with.
+_TO_NUMBER = (
+    r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,\]}])"
+)
+
+
+def numbers_as_texts(fields: Sequence[str], doc: Column | str = "doc") -> Column:
+    """The JSON text with every number as a text behind ``NUMBER_MARK``, if parsing would respell one of ``fields``.
+
+    What is no standard JSON stays so. ``numbers_as_written`` undoes it in what is parsed from the result.
+    """
+    doc = F.col(doc) if isinstance(doc, str) else doc
+    marked = F.contains(doc, F.lit(NUMBER_MARK)) | F.regexp_like(doc, F.lit(r"(?i)\\uffff"))
+    changed = F.regexp_replace(doc, _TO_NUMBER, f'$1"{NUMBER_MARK}$2"')
+    # One pattern a field: each begins with a fixed text, which is found many times faster than a choice of texts.
+    respelled = reduce(or_, [F.regexp_like(doc, F.lit(f'"{field}"{_RESPELLED}')) for field in fields])
+    return F.when(respelled & ~marked, changed).otherwise(doc)
+
+
+def numbers_as_written(text: Column) -> Column:
+    """A field's text, or the JSON text of an object or array, with its numbers as the document has them."""
+    return F.when(F.contains(text, F.lit(NUMBER_MARK)), F.regexp_replace(text, f'"?{NUMBER_MARK}([-+.0-9eE]++)"?', "$1")).otherwise(text)
+
+
 def strict_json(doc: Column | str = "doc") -> Column:
     """``[doc, hash of doc]`` as a variant, NULL if that is not standard JSON.
 
@@ -130,7 +161,7 @@ def unquoted_field(name: str) -> Column:
 
 def parsed_documents(lines: DataFrame, keep: Sequence[str], fields: dict[str, Column]) -> DataFrame:
     """``keep`` and ``fields`` (made with ``document_field``) of each document, from one parse of its text."""
-    parsed = lines.select("*", strict_json("doc").alias("_parsed"))
+    parsed = lines.withColumn("_parsed", strict_json("doc"))
     # select_once: a later filter on a parsed field must not copy the parse
     # into the filter and run it twice.
     once = select_once(
@@ -142,14 +173,20 @@ def parsed_documents(lines: DataFrame, keep: Sequence[str], fields: dict[str, Co
     return once.filter("_is_document").drop("_is_document")
 
 
-def parse_documents(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("src_file", "line_no")) -> DataFrame:
+def parse_documents(
+    lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("src_file", "line_no"), as_written: Sequence[str] | None = None
+) -> DataFrame:
     """Documents of ``lines`` with each declared field as text.
 
-    A JSON string gives its decoded value, a number or boolean its JSON text,
-    an object or array its JSON text; an absent key or JSON null gives NULL.
-    Keys match case-sensitively and undeclared keys are dropped.
+    A JSON string gives its decoded value, a number or boolean its JSON text as
+    written, an object or array its JSON text; an absent key or JSON null gives
+    NULL. Keys match case-sensitively and undeclared keys are dropped. Callers
+    that only need some numbers as written (``500.0``, not ``500``) name those
+    fields in ``as_written``, which saves looking for the others.
     """
-    return parsed_documents(lines, keep, {field: document_field(field) for field in fields})
+    written = lines.withColumn("doc", numbers_as_texts(fields if as_written is None else as_written))
+    documents = parsed_documents(written, keep, {field: document_field(field) for field in fields})
+    return documents.select(*keep, *[numbers_as_written(F.col(field)).alias(field) for field in fields])
 
 
 def user_documents(lines: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from receiptlens.operators.versions import latest_per_key
 from receiptlens.plans.latest import RECEIPTS_LATEST_SQL, USERS_LATEST_SQL
-from receiptlens.plans.models import RECEIPT_HEADER_FIELDS, RECEIPTS_CLEAN_COLUMNS, USERS_CLEAN_COLUMNS, receipts_clean, users_clean
+from receiptlens.plans.models import RECEIPT_HEADER_FIELDS, RECEIPT_TEXT_FIELDS, RECEIPTS_CLEAN_COLUMNS, USERS_CLEAN_COLUMNS, receipts_clean, users_clean
 from receiptlens.sources.exports import LINE_SCHEMA, USER_FIELDS, parse_documents
 from receiptlens.sources.snapshots import Snapshots
 from receiptlens.streaming.sources import run_to_end
@@ -26,7 +26,7 @@ LANDING = ("received_at", "src_file", "line_no")
 
 
 def _typed_receipts(lines: DataFrame) -> DataFrame:
-    return receipts_clean(parse_documents(lines, RECEIPT_HEADER_FIELDS, keep=LANDING), keep=LANDING)
+    return receipts_clean(parse_documents(lines, RECEIPT_HEADER_FIELDS, LANDING, RECEIPT_TEXT_FIELDS), keep=LANDING)
 
 
 def _typed_users(lines: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from receiptlens import jobs
 from receiptlens.plans import diagnostics, leaderboard, models
+from receiptlens.plans.diagnostics import approx_receipts
 
 
 @pytest.mark.parametrize("table_set,hot_key_edges", [("sf0.01", None), ("odd", None), ("sf0.01", 3)])
@@ -53,6 +55,17 @@ def test_approx_receipts_within_bound(spark, data_dir):
     assert all(abs(approx[k] - exact[k]) <= max(2, 0.05 * exact[k]) for k in exact)
 
 
+def test_stored_sketches_merge_into_quarters(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    jobs.approx_brand_month_receipts(spark, folder)
+    quarter = F.date_trunc("quarter", "purchase_month").alias("quarter")
+    found = {row.quarter: row.approx_receipts for row in approx_receipts(spark.table("receipt_sketches"), quarter).collect()}
+    items = jobs.items_purchased(spark, folder).withColumn("purchase_month", F.date_trunc("month", "purchase_date"))
+    exact = {row.quarter: row.n for row in items.groupBy(quarter).agg(F.count_distinct("receipt_id").alias("n")).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[q] - exact[q]) <= max(2, 0.05 * exact[q]) for q in exact)
+
+
 def test_approx_barcodes_within_bound(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     exact = jobs.items_distinct_barcodes(spark, folder).first().n

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from receiptlens import jobs
+from receiptlens.operators.lookups import left_join_unique
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -129,3 +130,29 @@ def test_filters_on_parsed_fields_do_not_repeat_the_parse(spark, data_dir, name,
     df.collect()
     final_plan = plan_text(df).split("== Initial Plan ==")[0]
     assert final_plan.count("parseJson(") == parses
+
+
+def test_latest_items_read_the_lines_once_more(spark, data_dir):
+    # Superseded lines are found and stored before; what is left to run reads the receipts a single time.
+    assert plan_text(jobs.items_latest(spark, f"{data_dir}/sf0.001")).count("receipt_docs.parquet") == 1
+
+
+def test_rows_of_a_hot_key_are_spread(spark):
+    fact = spark.range(4000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 3 = 1 THEN concat('k', id) END AS key")
+    lookup = spark.createDataFrame([("hot", "A"), ("k1", "B"), ("k4", None), ("other", "C")], "key string, brand string")
+
+    def joined(**options):
+        return left_join_unique(fact, "key", lookup, "key", [("brand", "found")], **options)
+
+    expected = sorted(joined(broadcast=True).collect())
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = joined(broadcast=False, hot_key_rows=100)
+        assert sorted(shuffled.collect()) == expected
+        per_task = shuffled.filter("key = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+        assert len(per_task) > 4
+        assert max(row["count"] for row in per_task) < 700
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

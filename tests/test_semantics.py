@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from docs import date, lines, ms, oid, write_tables
 from receiptlens import jobs
 from receiptlens.functions import utc_month_start, whole_days_between
-from receiptlens.sources.exports import is_document
+from receiptlens.sources.exports import is_document, parse_documents
 
 D = Decimal
 
@@ -289,3 +289,25 @@ def test_latest_versions_and_tie_breaks(spark, scratch):
     latest = {r.receipt_id: r.rewards_receipt_status for r in jobs.receipts_latest(spark, folder).collect()}
     assert latest == {"r1": "FINISHED", "r2": "B"}
     assert sorted(r.item_price for r in jobs.items_latest(spark, folder).collect()) == [D("2.0000"), D("3.0000")]
+
+
+def test_numbers_stay_as_written(spark):
+    # Made-up documents: numbers that a parser would respell, in values, in nested values and inside texts.
+    docs = {
+        '{"a": 0.80, "b": 1e5, "c": {"x": [12345678.90, -0]}}': ("0.80", "1e5", '{"x":[12345678.90,-0]}'),
+        '{"a": 500.0, "b": "1.0, \\"a\\": 2.0", "c": 7}': ("500.0", '1.0, "a": 2.0', "7"),
+        '{"a": 5, "b": 1.5, "c": null}': ("5", "1.5", None),
+        '{"a": 01.0}': None,
+        '{"a": 1.0, 2.0: 3}': None,
+        '{"a": 1.0} 2.0': None,
+    }
+    lines = spark.createDataFrame(list(enumerate(docs)), "line_no long, doc string")
+    found = {row.line_no: tuple(row[1:]) for row in parse_documents(lines, ("a", "b", "c"), keep=["line_no"]).collect()}
+    assert found == {i: fields for i, fields in enumerate(docs.values()) if fields}
+
+
+def test_bonus_points_keep_their_decimals(spark, scratch):
+    folder = write_tables(scratch, receipts=lines("receipts", ['{"_id": {"$oid": "r1"}, "bonusPointsEarned": 500.0, "pointsEarned": 1e2}']))
+    row = jobs.receipts_clean(spark, folder).first()
+    assert (row.bonus_points_earned, row.points_earned) == ("500.0", 100)
+    assert jobs.land_receipts_raw(spark, folder).first().pointsEarned == "1e2"
