@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from receiptlens.plans import activity, audit, baskets, diagnostics, latest, models, refresh
+from receiptlens.plans import activity, audit, baskets, diagnostics, latest, models, refresh, trends
 from receiptlens.plans import leaderboard as lb
 from receiptlens.session import job_dir, new_run_dir
 from receiptlens.sources import exports
@@ -368,6 +368,31 @@ def unmatched_barcode_brands(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.unmatched_barcode_brands(resolve_item_brands(spark, source_dir))
 
 
+# ---- over time ----------------------------------------------------------------------------
+
+
+def brand_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.brand_buyers_by_month(resolve_item_brands(spark, source_dir))
+
+
+def month_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each purchase month's receipts that had landed after each further month."""
+    raw = _raw_receipts_landed(spark, source_dir, models.RECEIPT_HEADER_FIELDS)
+    return trends.month_completeness(models.receipts_clean(raw, keep=["received_at"]), latest.receipts_latest(raw))
+
+
+def coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches of days without any purchase, scan, sign-up or export file."""
+    receipts, users, tables = receipts_clean(spark, source_dir), users_clean(spark, source_dir), entity_lines(spark, source_dir)
+    entries = {"purchases": receipts.select("purchase_date"), "scans": receipts.select("date_scanned"), "sign-ups": users.select("created_date")}
+    files = {f"{entity.removesuffix('s')} files": lines.select("received_at") for entity, lines in tables.items()}
+    return trends.coverage_gaps(entries | files)
+
+
+def stray_brand_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.stray_brand_codes(items_purchased(spark, source_dir), brands_clean(spark, source_dir))
+
+
 # ---- diagnostics --------------------------------------------------------------------------
 
 
