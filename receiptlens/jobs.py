@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from receiptlens.plans import activity, audit, baskets, diagnostics, latest, models, refresh, trends
+from receiptlens.plans import activity, audit, baskets, daily, diagnostics, latest, models, refresh, trends
 from receiptlens.plans import leaderboard as lb
 from receiptlens.session import job_dir, new_run_dir
 from receiptlens.sources import exports
@@ -368,6 +368,11 @@ def unmatched_barcode_brands(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.unmatched_barcode_brands(resolve_item_brands(spark, source_dir))
 
 
+def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the export files that no earlier run has loaded; what each file changed in the current tables."""
+    return daily.DailyRefresh(spark, job_dir(spark, "daily_refresh", source_dir)).run(entity_lines(spark, source_dir))
+
+
 # ---- over time ----------------------------------------------------------------------------
 
 
