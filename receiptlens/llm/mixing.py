@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from receiptlens.llm.tables import WORD_PATTERN, stored
+from receiptlens.llm.tables import WORD_PATTERN, keeps_columns, stored
 
 SLICE_DOCUMENTS = 10_000
 SEED = 17
@@ -96,6 +96,7 @@ def mix(
     )
 
 
+@keeps_columns
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix takes them: one row for each whole or cut repeat.
 

@@ -36,7 +36,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from receiptlens.llm.suffix_arrays import common_prefixes, suffix_array
-from receiptlens.llm.tables import map_rows, stored
+from receiptlens.llm.tables import keeps_columns, map_rows, stored
 
 LENGTH = 400
 PIECE_BYTES = 1_000_000
@@ -285,6 +285,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return _spans(shards, answers, length).union(whole).groupBy("text_hash").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
+@keeps_columns
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` plus ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes that stay).
 

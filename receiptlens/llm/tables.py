@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +26,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keeps_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For operators that return the columns they are given and name their own helper columns ``_...``.
+
+    Given columns that begin with an underscore go by another name meanwhile, so
+    none is overwritten or mistaken for a helper.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        prefix = "given"
+        while any(column.lower().startswith(prefix) for column in docs.columns):
+            prefix += "_"
+        names = {column: prefix + column for column in docs.columns if column.startswith("_")}
+        if not names:
+            return operator(docs, *args, **options)
+        renamed = operator(docs.withColumnsRenamed(names), *args, **options)
+        return renamed.withColumnsRenamed({other: column for column, other in names.items()})
+
+    return run
+
+
 def id_and_bytes(docs: DataFrame) -> DataFrame:
     """``(doc_id, text)`` with the text as UTF-8 bytes; a null text is empty."""
     return docs.select(

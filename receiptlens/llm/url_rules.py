@@ -17,6 +17,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from receiptlens.llm.tables import keeps_columns
+
 VERDICT_ITEM = "verdict:"
 
 
@@ -77,6 +79,7 @@ def mined_rules(examples: DataFrame, min_support: float, min_confidence: float)
     )
 
 
+@keeps_columns
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[tuple[str, str]],
