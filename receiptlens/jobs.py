@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from receiptlens.plans import activity, audit, baskets, daily, diagnostics, latest, models, refresh, trends
+from receiptlens.plans import activity, audit, baskets, daily, diagnostics, fields, latest, models, refresh, trends
 from receiptlens.plans import leaderboard as lb
 from receiptlens.session import job_dir, new_run_dir
 from receiptlens.sources import exports
@@ -84,6 +84,11 @@ def export_file_health(spark: SparkSession, source_dir: str) -> DataFrame:
     return _written(spark, "export_file_health", exports.export_file_health(entity_lines(spark, source_dir)), source_dir)
 
 
+def export_field_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every field the exports carry, declared or not, with its JSON types."""
+    return fields.export_field_profile(entity_lines(spark, source_dir))
+
+
 # ---- typed models ----------------------------------------------------------
 
 

@@ -4,11 +4,11 @@ import pytest
 
 from compare import compare, duckdb_over
 from receiptlens import jobs
-from receiptlens.plans import activity, audit, baskets, daily, diagnostics, latest, leaderboard, models, refresh, trends
+from receiptlens.plans import activity, audit, baskets, daily, diagnostics, fields, latest, leaderboard, models, refresh, trends
 from receiptlens.sources import exports
 from receiptlens.streaming import ingest, leaderboard_refresh, upsert
 
-SQL_MODULES = (exports, models, leaderboard, audit, latest, activity, baskets, daily, diagnostics, refresh, trends, ingest, upsert, leaderboard_refresh)
+SQL_MODULES = (exports, models, leaderboard, audit, latest, activity, baskets, daily, diagnostics, fields, refresh, trends, ingest, upsert, leaderboard_refresh)
 ORDERED = {
     "top_brands_by_month",
     "top_brands_by_month_corrected",
