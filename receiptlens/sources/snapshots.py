@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Parts of one size that are merged into one of the next.
@@ -32,7 +33,7 @@ class Part(NamedTuple):
 
 
 class Version(NamedTuple):
-    """The parts that make up the table, their schema, and the last step they hold."""
+    """The parts that make up the table, their schema, and the last step they hold (-1: none)."""
 
     number: int
     parts: tuple[Part, ...]
@@ -58,8 +59,8 @@ class Snapshots:
             return None
         return text if text.inputFiles() else None
 
-    def version(self) -> Version | None:
-        """The newest version, found in a number of looks that grows with the logarithm of all versions."""
+    def _newest(self) -> int:
+        """The newest version's number, -1 before the first; the looks it takes grow with the logarithm of all versions."""
         low, step = self._latest, 1
         while self._version_file(low + step) is not None:
             low, step = low + step, 2 * step
@@ -68,10 +69,15 @@ class Snapshots:
             if self._version_file(low + step) is not None:
                 low += step
         self._latest = low
-        if low < 0:
+        return low
+
+    def version(self) -> Version | None:
+        """The newest version, None before the first."""
+        number = self._newest()
+        if number < 0:
             return None
-        found = json.loads(self._version_file(low).first()[0])
-        return Version(low, tuple(Part(*part) for part in found["parts"]), StructType.fromJson(found["schema"]), found["step"])
+        found = json.loads(self._version_file(number).first()[0])
+        return Version(number, tuple(Part(*part) for part in found["parts"]), StructType.fromJson(found["schema"]), found["step"])
 
     def read(self) -> DataFrame | None:
         """All rows of the newest version, None before the first."""
@@ -89,14 +95,14 @@ class Snapshots:
     def _commit(self, parts: tuple[Part, ...], schema: StructType, step: int) -> None:
         number = self._latest + 1
         text = json.dumps({"parts": parts, "schema": json.loads(schema.json()), "step": step})
-        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(f"{self.path}/versions/{number}")
+        self.spark.range(0, 1, 1, 1).select(F.lit(text).alias("value")).write.mode("append").text(f"{self.path}/versions/{number}")
         self._latest = number
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written. They may come from the table itself."""
-        version = self.version()
+        self._newest()
         part = self._written(rows)
-        self._commit((part,), rows.schema, version.step + 1 if version else 0)
+        self._commit((part,), rows.schema, -1)
         return self._rows((part,), rows.schema)
 
     def add(self, step: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> bool:
