@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from receiptlens.functions import utc_month_start
-from receiptlens.operators.lookups import left_join_unique, small_enough_to_broadcast, unique_key_lookup
+from receiptlens.operators.lookups import MAX_BROADCAST_ROWS, left_join_unique, unique_key_lookup
 from receiptlens.operators.ranking import descending, number_rows, number_rows_by_range, pivot_ranks
 from receiptlens.plans.models import models_sql, with_cpg_id
-from receiptlens.session import ensure_checkpoint_dir
+from receiptlens.session import ensure_checkpoint_dir, written_once
 
 UNMATCHED = "no matching brand"
 
@@ -70,16 +70,28 @@ def resolve_item_brands(items: DataFrame, brands: DataFrame) -> DataFrame:
 
     Keys match as exact text and NULL never matches. A lookup match whose code
     is NULL falls through to the next key; an empty-string code is a value.
-    Both lookups are one keyed aggregate over the brands, and one count of it
-    decides whether both joins broadcast it.
+    Both lookups are one keyed aggregate over the brands, and each is broadcast
+    if a count finds it small enough. Otherwise items and lookups are stored
+    first: a shuffled join needs them several times, and parsing them again
+    costs far more than reading them back.
     """
     lookups = brand_key_lookups(brands)
-    broadcast = small_enough_to_broadcast(lookups)
+    sizes = dict(lookups.groupBy("kind").count().collect())
+    small = {kind: sizes.get(kind, 0) <= MAX_BROADCAST_ROWS for kind in ("barcode", "cpg_id")}
+    if not all(small.values()):
+        items, lookups = written_once(items, "items"), written_once(lookups, "brand-lookups")
     by_barcode = left_join_unique(
-        items, "barcode", lookups, "key", [("brand_code", "b1_brand_code")], broadcast=broadcast, kind=("kind", "barcode")
+        items, "barcode", lookups, "key", [("brand_code", "b1_brand_code")], broadcast=small["barcode"], kind=("kind", "barcode")
     )
     by_partner = left_join_unique(
-        by_barcode, "rewards_product_partner_id", lookups, "key", [("brand_code", "b2_brand_code")], broadcast=broadcast, kind=("kind", "cpg_id")
+        by_barcode,
+        "rewards_product_partner_id",
+        lookups,
+        "key",
+        [("brand_code", "b2_brand_code")],
+        broadcast=small["cpg_id"],
+        kind=("kind", "cpg_id"),
+        count_keys_in=items,
     )
     return with_resolved_code(by_partner)
 

@@ -156,3 +156,16 @@ def test_rows_of_a_hot_key_are_spread(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_brand_joins_parse_the_items_once(spark, data_dir, monkeypatch):
+    from receiptlens.plans import leaderboard
+
+    folder = f"{data_dir}/sf0.01"
+    expected = sorted(map(repr, jobs.resolve_item_brands(spark, folder).collect()))
+    for limit in (200, 0):  # one lookup too large to broadcast, then both
+        monkeypatch.setattr(leaderboard, "MAX_BROADCAST_ROWS", limit)
+        resolved = jobs.resolve_item_brands(spark, folder)
+        assert "receipt_docs.parquet" not in plan_text(resolved)
+        assert "brand_docs.parquet" not in plan_text(resolved)
+        assert sorted(map(repr, resolved.collect())) == expected
