@@ -17,16 +17,21 @@ from receiptlens.functions import epoch_millis_timestamp, object_id
 from receiptlens.operators.lookups import small_enough_to_broadcast
 from receiptlens.operators.versions import latest_per_key
 from receiptlens.plans.models import (
+    DOCUMENT_ITEMS,
+    ITEM_LIST_TYPE,
     ITEMS_PURCHASED_COLUMNS,
     RECEIPTS_CLEAN_COLUMNS,
     USERS_CLEAN_COLUMNS,
-    items_from_documents,
+    explode_items,
+    item_header_fields,
+    item_list_fault,
     models_sql,
     receipts_clean,
+    sound_items,
     users_clean,
 )
 from receiptlens.session import written_once
-from receiptlens.sources.exports import RECEIPT_FIELDS, USER_FIELDS, document_field, parse_documents, parsed_documents
+from receiptlens.sources.exports import RECEIPT_FIELDS, USER_FIELDS, document_field, parsed_documents
 
 LANDING_ORDER = ("received_at", "src_file", "line_no")
 RECEIPT_VERSION_ORDER = ("_version", *LANDING_ORDER)
@@ -72,31 +77,39 @@ def receipts_history(raw_receipts: DataFrame) -> DataFrame:
     return receipts_clean(versions).withColumn("valid_to", F.lead("modify_date").over(in_order))
 
 
-def superseded_lines(lines: DataFrame) -> DataFrame:
+def superseded_lines(versions: DataFrame) -> DataFrame:
     """``(src_file, line_no)`` of documents that are no receipt's latest version, those without an id included.
 
-    Only ids and dates are parsed and shuffled. Documents without an id are
-    spread by line, so many of them do not meet in one task.
+    ``versions`` has ``receipt_id``, ``_version`` and the landing order of each
+    document. Documents without an id are spread by line, so many of them do
+    not meet in one task.
     """
-    fields = {"_key": object_id(document_field("_id")), "_version": epoch_millis_timestamp(document_field("modifyDate"))}
-    versions = parsed_documents(lines, LANDING_ORDER, fields)
-    without_id = F.col("_key").isNull()
-    newest_first = Window.partitionBy("_key", F.when(without_id, F.col("line_no"))).orderBy(
+    without_id = F.col("receipt_id").isNull()
+    newest_first = Window.partitionBy("receipt_id", F.when(without_id, F.col("line_no"))).orderBy(
         *[F.col(c).desc_nulls_last() for c in RECEIPT_VERSION_ORDER]
     )
-    ranked = versions.withColumn("_rank", F.row_number().over(newest_first))
+    ranked = versions.select("receipt_id", *RECEIPT_VERSION_ORDER).withColumn("_rank", F.row_number().over(newest_first))
     return ranked.filter(without_id | (F.col("_rank") > 1)).select("src_file", "line_no")
 
 
 def items_latest(lines: DataFrame) -> DataFrame:
     """Items of the latest version of each receipt only, from export lines.
 
-    The few superseded lines are found and stored first, then left out of the
-    flattening: the lines are read twice, and no item list is shuffled.
+    Each line is parsed once, into a stored table of receipts with their item
+    lists. The few superseded lines are found there by ids and dates alone and
+    left out of the flattening, so no item list is shuffled. A malformed item
+    list fails the job only if it belongs to a latest version.
     """
-    stale = written_once(superseded_lines(lines), "superseded-lines")
+    fields = item_header_fields() | {
+        "_version": epoch_millis_timestamp(document_field("modifyDate")),
+        "_items": F.try_variant_get("_parsed", DOCUMENT_ITEMS, ITEM_LIST_TYPE.simpleString()),
+        "_fault": item_list_fault(F.col("_parsed"), DOCUMENT_ITEMS),
+    }
+    receipts = written_once(parsed_documents(lines, LANDING_ORDER, fields), "receipt-items")
+    stale = written_once(superseded_lines(receipts), "superseded-lines")
     stale_side = F.broadcast(stale) if small_enough_to_broadcast(stale) else stale
-    return items_from_documents(lines.join(stale_side, ["src_file", "line_no"], "left_anti"))
+    current = receipts.join(stale_side, ["src_file", "line_no"], "left_anti")
+    return explode_items(current.withColumn("_items", sound_items(F.col("_items"), F.col("_fault"))), (), False)
 
 
 def latest_raw_users(raw_users: DataFrame) -> DataFrame:

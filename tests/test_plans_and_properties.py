@@ -133,8 +133,8 @@ def test_filters_on_parsed_fields_do_not_repeat_the_parse(spark, data_dir, name,
 
 
 def test_latest_items_read_the_lines_once_more(spark, data_dir):
-    # Superseded lines are found and stored before; what is left to run reads the receipts a single time.
-    assert plan_text(jobs.items_latest(spark, f"{data_dir}/sf0.001")).count("receipt_docs.parquet") == 1
+    # The lines are parsed into a stored table once; what is left to run reads only that.
+    assert plan_text(jobs.items_latest(spark, f"{data_dir}/sf0.001")).count("receipt_docs.parquet") == 0
 
 
 def test_rows_of_a_hot_key_are_spread(spark):
