@@ -49,23 +49,36 @@ def unmatched_barcode_brands(resolved: DataFrame) -> DataFrame:
 
     Only an item's own, non-empty code counts, once for each receipt; ties go
     to the first code. Barcodes that never stand beside a code are left out.
+    The items are read once: they shrink to one row per barcode and receipt,
+    then to one per barcode and code, then to one per barcode.
     """
-    with_barcode = resolved.filter(F.col("barcode").isNotNull())
-    supported = (
-        with_barcode.filter(F.col("receipt_id").isNotNull() & (F.col("brand_code") != ""))
-        .select("barcode", "brand_code", "receipt_id")
-        .distinct()
+    names_code = F.col("receipt_id").isNotNull() & (F.col("brand_code") != "")
+    on_receipt = (
+        resolved.filter(F.col("barcode").isNotNull())
+        .groupBy("barcode", F.when(names_code, F.col("receipt_id")).alias("receipt_id"))
+        .agg(
+            F.collect_set(F.when(names_code, F.col("brand_code"))).alias("_codes"),
+            F.count_if(F.col("resolved_brand_code") == UNMATCHED).alias("_unmatched"),
+        )
     )
-    by_code = supported.groupBy("barcode", "brand_code").agg(F.count(F.lit(1)).alias("n_receipts"))
-    best = by_code.groupBy("barcode").agg(
-        F.min_by(F.struct("brand_code", "n_receipts"), F.struct(-F.col("n_receipts"), "brand_code")).alias("_best")
+    # The receipt itself counts with its first code only.
+    by_code = (
+        on_receipt.select("barcode", "_unmatched", F.posexplode_outer("_codes").alias("_at", "brand_code"))
+        .groupBy("barcode", "brand_code")
+        .agg(
+            F.count(F.lit(1)).alias("n_receipts"),
+            F.count_if(F.col("_at") == 0).alias("_first"),
+            F.sum(F.when(F.coalesce("_at", F.lit(0)) == 0, F.col("_unmatched"))).alias("_unmatched"),
+        )
     )
-    any_code = supported.select("barcode", "receipt_id").distinct().groupBy("barcode").agg(F.count(F.lit(1)).alias("n_receipts_any"))
-    unmatched = (
-        with_barcode.filter(F.col("resolved_brand_code") == UNMATCHED).groupBy("barcode").agg(F.count(F.lit(1)).alias("n_unmatched_items"))
+    most_receipts = F.when(F.col("brand_code").isNotNull(), F.struct(-F.col("n_receipts"), "brand_code"))
+    by_barcode = by_code.groupBy("barcode").agg(
+        F.min_by(F.struct("brand_code", "n_receipts"), most_receipts).alias("_best"),
+        F.sum("_first").alias("n_receipts_any"),
+        F.sum("_unmatched").alias("n_unmatched_items"),
     )
-    joined = unmatched.join(best, "barcode").join(any_code, "barcode")
-    return joined.select("barcode", "_best.brand_code", "_best.n_receipts", "n_receipts_any", "n_unmatched_items")
+    suggested = by_barcode.filter(F.col("_best").isNotNull() & (F.col("n_unmatched_items") > 0))
+    return suggested.select("barcode", "_best.brand_code", "_best.n_receipts", "n_receipts_any", "n_unmatched_items")
 
 
 # ---- reference SQL (DuckDB) ----

@@ -169,3 +169,7 @@ def test_brand_joins_parse_the_items_once(spark, data_dir, monkeypatch):
         assert "receipt_docs.parquet" not in plan_text(resolved)
         assert "brand_docs.parquet" not in plan_text(resolved)
         assert sorted(map(repr, resolved.collect())) == expected
+
+
+def test_barcode_suggestions_read_the_items_once(spark, data_dir):
+    assert plan_text(jobs.unmatched_barcode_brands(spark, f"{data_dir}/sf0.001")).count("receipt_docs.parquet") == 1
