@@ -12,7 +12,16 @@ from pyspark.sql.types import DecimalType
 from receiptlens.functions import amount, hours_between, strict_int, utc_month_start, whole_hours_between
 from receiptlens.operators.components import HOT_KEY_EDGES, connected_components
 from receiptlens.operators.projection import select_once
-from receiptlens.plans.models import USERS_CLEAN_COLUMNS, models_sql, with_item_list, receipt_columns, with_cpg_id
+from receiptlens.plans.models import (
+    DOCUMENT_ITEMS,
+    RECEIPT_HEADER_FIELDS,
+    USERS_CLEAN_COLUMNS,
+    item_list,
+    models_sql,
+    receipt_columns,
+    with_cpg_id,
+)
+from receiptlens.sources.exports import LINE_KEY, document_field, parsed_documents
 
 # Relative standard deviation of the approximate distinct counts. 0.01 keeps
 # every group within a few percent (the estimator is near exact for small
@@ -26,13 +35,15 @@ def _sum_or_null(values: Column, dtype: str) -> Column:
     return F.aggregate(values, start, lambda acc, x: F.coalesce(acc + x, acc, x).cast(dtype))
 
 
-def receipt_item_mismatches(raw_receipts: DataFrame) -> DataFrame:
+def receipt_item_mismatches(lines: DataFrame) -> DataFrame:
     """Receipt lines whose header item count or total disagrees with their items.
 
-    Each line's items are summed inside the row with array functions: no
-    explode, no shuffle, one parse of the item list.
+    Each document is parsed once, items included, and its items are summed
+    inside the row with array functions: no explode, no shuffle.
     """
-    parsed = with_item_list(raw_receipts, "src_file", "line_no", *receipt_columns())
+    fields = {field: document_field(field) for field in RECEIPT_HEADER_FIELDS}
+    documents = parsed_documents(lines, LINE_KEY, fields | {"_items": item_list(F.col("_parsed"), DOCUMENT_ITEMS)})
+    parsed = documents.select(*LINE_KEY, *receipt_columns(), "_items")
     items = F.col("_items")
     typed = select_once(
         parsed,

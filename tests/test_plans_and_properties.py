@@ -122,8 +122,7 @@ def test_range_numbering_equals_window(spark, data_dir, score):
 
 @pytest.mark.parametrize(
     "name,parses",
-    # receipt_item_mismatches parses the document and then its item list: two distinct parses.
-    [("late_receipt_lines", 1), ("receipts_scan_lag", 1), ("receipt_item_mismatches", 2)],
+    [("late_receipt_lines", 1), ("receipts_scan_lag", 1), ("receipt_item_mismatches", 1)],
 )
 def test_filters_on_parsed_fields_do_not_repeat_the_parse(spark, data_dir, name, parses):
     df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
