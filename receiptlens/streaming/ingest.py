@@ -25,13 +25,10 @@ def ingest_receipts(lines_stream: DataFrame, table: str, quarantine_table: str,
     """Start the stream: typed receipts (keyed by line) to ``table``, bad lines to ``quarantine_table``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            typed = receipts_clean(land_raw(batch, RECEIPT_FIELDS), keep=LINE_KEY)
-            typed.write.mode("overwrite").parquet(_batch_path(table, batch_id))
-            quarantine({"receipts": batch}).write.mode("overwrite").parquet(_batch_path(quarantine_table, batch_id))
-        finally:
-            batch.unpersist()
+        # Both writes read the batch's files: cached, their texts would take many times the files' compressed size.
+        typed = receipts_clean(land_raw(batch, RECEIPT_FIELDS), keep=LINE_KEY)
+        typed.write.mode("overwrite").parquet(_batch_path(table, batch_id))
+        quarantine({"receipts": batch}).write.mode("overwrite").parquet(_batch_path(quarantine_table, batch_id))
 
     writer = lines_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True).start() if available_now else writer.start()

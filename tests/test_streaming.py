@@ -157,3 +157,11 @@ def test_leaderboard_goes_on_after_a_batch_without_items(spark, data_dir, scratc
         stream = read_line_stream(spark, landing, "receipt_docs-*.parquet", 1)
         assert leaderboard_refresh.run_leaderboard_refresh(spark, stream, brands, f"{scratch}/out").collect() == landed
         pq.write_table(lines, f"{landing}/receipt_docs-1.parquet")
+
+
+def test_ingest_caches_no_texts(spark, data_dir, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the batch's texts are cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    assert jobs.stream_ingest_receipts(spark, f"{data_dir}/sf0.001").count() > 0
