@@ -9,6 +9,7 @@ from receiptlens.session import written_once
 JOBS = [
     "rank_by_total_spend",
     "brand_buyers_by_month",
+    "rank_by_receipts",
 ]
 
 
