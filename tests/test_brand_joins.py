@@ -10,6 +10,7 @@ JOBS = [
     "rank_by_total_spend",
     "brand_buyers_by_month",
     "rank_by_receipts",
+    "top_brands_long",
 ]
 
 
