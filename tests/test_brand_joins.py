@@ -12,6 +12,7 @@ JOBS = [
     "rank_by_receipts",
     "top_brands_long",
     "top_brands_by_month",
+    "brand_month_share",
 ]
 
 
