@@ -13,6 +13,7 @@ JOBS = [
     "top_brands_long",
     "top_brands_by_month",
     "brand_month_share",
+    "brands_bought_together",
 ]
 
 
