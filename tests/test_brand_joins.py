@@ -14,6 +14,7 @@ JOBS = [
     "top_brands_by_month",
     "brand_month_share",
     "brands_bought_together",
+    "brand_resolution_paths",
 ]
 
 
