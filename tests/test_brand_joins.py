@@ -15,6 +15,7 @@ JOBS = [
     "brand_month_share",
     "brands_bought_together",
     "brand_resolution_paths",
+    "rank_by_average_spend",
 ]
 
 
