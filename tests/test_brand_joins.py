@@ -17,6 +17,7 @@ JOBS = [
     "brand_resolution_paths",
     "rank_by_average_spend",
     "top_brands_by_month_corrected",
+    "resolution_conflicts",
 ]
 
 
