@@ -10,6 +10,7 @@ JOBS = [
     "rank_by_total_spend",
     "brand_buyers_by_month",
     "rank_by_receipts",
+    "resolve_item_brands",
     "top_brands_long",
     "top_brands_by_month",
     "brand_month_share",
