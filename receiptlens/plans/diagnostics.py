@@ -13,15 +13,14 @@ from receiptlens.functions import amount, hours_between, strict_int, utc_month_s
 from receiptlens.operators.components import HOT_KEY_EDGES, connected_components
 from receiptlens.operators.projection import select_once
 from receiptlens.plans.models import (
-    DOCUMENT_ITEMS,
     RECEIPT_HEADER_FIELDS,
     USERS_CLEAN_COLUMNS,
-    item_list,
+    documents_with_items,
     models_sql,
     receipt_columns,
     with_cpg_id,
 )
-from receiptlens.sources.exports import LINE_KEY, document_field, parsed_documents
+from receiptlens.sources.exports import LINE_KEY, document_field
 
 # Relative standard deviation of the approximate distinct counts. 0.01 keeps
 # every group within a few percent (the estimator is near exact for small
@@ -42,7 +41,7 @@ def receipt_item_mismatches(lines: DataFrame) -> DataFrame:
     inside the row with array functions: no explode, no shuffle.
     """
     fields = {field: document_field(field) for field in RECEIPT_HEADER_FIELDS}
-    documents = parsed_documents(lines, LINE_KEY, fields | {"_items": item_list(F.col("_parsed"), DOCUMENT_ITEMS)})
+    documents = documents_with_items(lines, LINE_KEY, fields)
     parsed = documents.select(*LINE_KEY, *receipt_columns(), "_items")
     items = F.col("_items")
     typed = select_once(

@@ -18,7 +18,6 @@ from receiptlens.operators.lookups import small_enough_to_broadcast
 from receiptlens.operators.versions import latest_per_key
 from receiptlens.plans.models import (
     DOCUMENT_ITEMS,
-    ITEM_LIST_TYPE,
     ITEMS_PURCHASED_COLUMNS,
     RECEIPTS_CLEAN_COLUMNS,
     USERS_CLEAN_COLUMNS,
@@ -28,6 +27,7 @@ from receiptlens.plans.models import (
     models_sql,
     receipts_clean,
     sound_items,
+    typed_items,
     users_clean,
 )
 from receiptlens.session import written_once
@@ -102,10 +102,11 @@ def items_latest(lines: DataFrame) -> DataFrame:
     """
     fields = item_header_fields() | {
         "_version": epoch_millis_timestamp(document_field("modifyDate")),
-        "_items": F.try_variant_get("_parsed", DOCUMENT_ITEMS, ITEM_LIST_TYPE.simpleString()),
-        "_fault": item_list_fault(F.col("_parsed"), DOCUMENT_ITEMS),
+        "_items": F.col("_typed"),
+        "_fault": item_list_fault(F.col("_parsed"), DOCUMENT_ITEMS, F.col("_typed")),
     }
-    receipts = written_once(parsed_documents(lines, LANDING_ORDER, fields), "receipt-items")
+    typed = {"_typed": typed_items(F.col("_parsed"), DOCUMENT_ITEMS)}
+    receipts = written_once(parsed_documents(lines, LANDING_ORDER, fields, typed), "receipt-items")
     stale = written_once(superseded_lines(receipts), "superseded-lines")
     stale_side = F.broadcast(stale) if small_enough_to_broadcast(stale) else stale
     current = receipts.join(stale_side, ["src_file", "line_no"], "left_anti")

@@ -71,15 +71,15 @@ def resolve_item_brands(items: DataFrame, brands: DataFrame) -> DataFrame:
     Keys match as exact text and NULL never matches. A lookup match whose code
     is NULL falls through to the next key; an empty-string code is a value.
     Both lookups are one keyed aggregate over the brands, and each is broadcast
-    if a count finds it small enough. Otherwise items and lookups are stored
-    first: a shuffled join needs them several times, and parsing them again
-    costs far more than reading them back.
+    if a count finds it small enough. The count and both joins read them from a
+    stored table, as parsing the brands again costs far more than reading it. A
+    shuffled join needs the items several times, so they are stored for it too.
     """
-    lookups = brand_key_lookups(brands)
+    lookups = written_once(brand_key_lookups(brands), "brand-lookups")
     sizes = dict(lookups.groupBy("kind").count().collect())
     small = {kind: sizes.get(kind, 0) <= MAX_BROADCAST_ROWS for kind in ("barcode", "cpg_id")}
     if not all(small.values()):
-        items, lookups = written_once(items, "items"), written_once(lookups, "brand-lookups")
+        items = written_once(items, "items")
     by_barcode = left_join_unique(
         items, "barcode", lookups, "key", [("brand_code", "b1_brand_code")], broadcast=small["barcode"], kind=("kind", "barcode")
     )

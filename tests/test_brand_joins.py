@@ -35,4 +35,24 @@ def test_items_are_stored_before_shuffled_joins(spark, data_dir, monkeypatch, na
     monkeypatch.setattr(leaderboard, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(leaderboard, "written_once", store)
     assert sorted(map(repr, getattr(jobs, name)(spark, folder).collect())) == expected
-    assert stored == ["items", "brand-lookups"]
+    assert stored == ["brand-lookups", "items"]
+
+
+PARSED_ONCE = ["rank_by_total_spend"]
+
+
+@pytest.mark.parametrize("name", PARSED_ONCE)
+def test_brands_are_parsed_once_and_item_lists_read_once(spark, data_dir, monkeypatch, name):
+    joins = []
+
+    def resolve(items, brands):
+        joins.append(resolve_item_brands(items, brands))
+        return joins[-1]
+
+    resolve_item_brands = leaderboard.resolve_item_brands
+    monkeypatch.setattr(leaderboard, "resolve_item_brands", resolve)
+    getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+    (joined,) = joins
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "brand_docs.parquet" not in plan
+    assert plan.count("StructField(quantityPurchased") == 1
