@@ -38,7 +38,10 @@ def test_items_are_stored_before_shuffled_joins(spark, data_dir, monkeypatch, na
     assert stored == ["brand-lookups", "items"]
 
 
-PARSED_ONCE = ["rank_by_total_spend"]
+PARSED_ONCE = [
+    "rank_by_total_spend",
+    "brand_buyers_by_month",
+]
 
 
 @pytest.mark.parametrize("name", PARSED_ONCE)
