@@ -41,6 +41,7 @@ def test_items_are_stored_before_shuffled_joins(spark, data_dir, monkeypatch, na
 PARSED_ONCE = [
     "rank_by_total_spend",
     "brand_buyers_by_month",
+    "rank_by_receipts",
 ]
 
 
