@@ -43,6 +43,7 @@ PARSED_ONCE = [
     "brand_buyers_by_month",
     "rank_by_receipts",
     "resolve_item_brands",
+    "top_brands_long",
 ]
 
 
