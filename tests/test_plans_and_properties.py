@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from receiptlens import jobs
 from receiptlens.operators.lookups import left_join_unique
+from receiptlens.plans.models import items_from_documents
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -172,3 +173,18 @@ def test_brand_joins_parse_the_items_once(spark, data_dir, monkeypatch):
 
 def test_barcode_suggestions_read_the_items_once(spark, data_dir):
     assert plan_text(jobs.unmatched_barcode_brands(spark, f"{data_dir}/sf0.001")).count("receipt_docs.parquet") == 1
+
+
+def test_wrapped_ids_of_items_are_read_from_the_one_parse(spark):
+    # Made-up receipts; the last one holds its wrappers as texts.
+    items = '"rewardsReceiptItemList": [{"barcode": "1"}]'
+    docs = [
+        '{"_id": {"$oid": "a"}, "purchaseDate": {"$date": 1609459200000}, %s}' % items,
+        '{"_id": {"$oid": null}, %s}' % items,
+        '{"_id": "{\\"$oid\\": \\"c\\"}", "purchaseDate": "{\\"$date\\": 0}", %s}' % items,
+    ]
+    found = items_from_documents(spark.createDataFrame([(doc,) for doc in docs], "doc string"))
+    rows = found.selectExpr("receipt_id", "unix_millis(purchase_date)").collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted([("a", 1609459200000), (None, None), ("c", 0)], key=repr)
+    plan = plan_text(found)
+    assert "$[0]._id['$oid']" in plan and "$[0].purchaseDate['$date']" in plan
