@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from receiptlens.llm import language_model, repetition, toxicity
+from receiptlens.llm.recurrent import Adam
 from receiptlens.llm.suffix_arrays import common_prefixes, suffix_array
 
 
@@ -115,6 +116,13 @@ def test_the_network_learns_from_every_training_text(spark):
     assert not np.array_equal(model.weights["again"], untrained["again"])
 
 
+def test_a_long_text_keeps_no_lane_waiting():
+    model = language_model.LanguageModel(np.arange(1, 40), others=25)
+    adam = Adam(model.weights, 0.005)
+    model.fit([np.arange(5000) % 39, *[np.arange(10)] * 60], adam=adam)
+    assert adam.times == 3
+
+
 def test_every_phrase_of_17_words_lies_in_one_window():
     windows, _ = toxicity.ToxicityModel()._windows([list(range(1, 201))])
     for first in range(1, 185):
