@@ -188,3 +188,27 @@ def test_wrapped_ids_of_items_are_read_from_the_one_parse(spark):
     assert sorted(map(tuple, rows), key=repr) == sorted([("a", 1609459200000), (None, None), ("c", 0)], key=repr)
     plan = plan_text(found)
     assert "$[0]._id['$oid']" in plan and "$[0].purchaseDate['$date']" in plan
+
+
+def test_lines_of_one_row_group_are_parsed_on_every_core(spark, tmp_path):
+    import random
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from receiptlens.sources.exports import read_export_lines, spread_lines
+
+    # Made-up texts that do not compress, so that the file is cut into many splits.
+    docs = [f"{random.Random(i).getrandbits(800):x}" for i in range(3000)]
+    columns = {"src_file": ["a.json"] * 3000, "line_no": range(3000), "received_at": pa.nulls(3000, pa.timestamp("us", "UTC")), "doc": docs}
+    pq.write_table(pa.table(columns), f"{tmp_path}/receipt_docs.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_export_lines(spark, str(tmp_path), "receipt_docs")
+        assert lines.rdd.getNumPartitions() > cores
+        spread = spread_lines(lines, min_lines_per_split=100)
+        assert spread.select(F.spark_partition_id()).distinct().count() == cores
+        assert sorted(row.doc for row in spread.collect()) == sorted(docs)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
