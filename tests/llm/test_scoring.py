@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from receiptlens.llm import language_model, repetition, toxicity
+from receiptlens.llm import language_model, recurrent, recurrent_lanes, repetition, toxicity
 from receiptlens.llm.recurrent import Adam
 from receiptlens.llm.suffix_arrays import common_prefixes, suffix_array
 
@@ -116,6 +116,18 @@ def test_the_network_learns_from_every_training_text(spark):
     assert not np.array_equal(model.weights["again"], untrained["again"])
 
 
+def test_both_recurrent_layers_agree():
+    draw = np.random.default_rng(3)
+    inputs, state, again, grads = (draw.standard_normal(shape).astype(np.float32) for shape in ((9, 5, 12), (5, 4), (4, 12), (9, 5, 4)))
+    fresh = draw.random((9, 5)) < 0.3
+    results = []
+    for layer in (recurrent, recurrent_lanes):
+        states, trace = layer.forward(inputs, state, again, fresh)
+        results.append([states, *layer.backward(grads, trace, again, fresh)])
+    for one, other in zip(*results, strict=True):
+        assert np.allclose(one, other, rtol=1e-4, atol=1e-5)
+
+
 def test_a_long_text_keeps_no_lane_waiting():
     model = language_model.LanguageModel(np.arange(1, 40), others=25)
     adam = Adam(model.weights, 0.005)
